@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlane.plans import metrics
+from martlane.plans import customers, metrics, quality
+from martlane.plans import sales_trends as trends
+from martlane.plans import stock_views as stockv
 from martlane.plans import sales_mart as sm
 from martlane.plans import stock_mart as st
 from martlane.sources.feeds import APL_STOCK, KFTD_STOCK, Inputs
@@ -175,3 +177,173 @@ def forecast_error_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.kpi_snapshot(spark, sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
+# -- customers ---------------------------------------------------------------
+
+def customer_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_purchase_summary(sales_rows(spark, source_dir))
+
+
+def cross_distributor_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cross_distributor_customers(sales_rows(spark, source_dir))
+
+
+def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.inactive_customers(sales_rows(spark, source_dir))
+
+
+def repeat_customer_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.repeat_customer_rate_by_month(sales_rows(spark, source_dir))
+
+
+def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.new_customers_by_month(sales_rows(spark, source_dir))
+
+
+def product_pairs_same_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.product_pairs_same_day(sales_rows(spark, source_dir))
+
+
+def top_customers_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.top_customers_by_branch(sales_rows(spark, source_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.approx_distinct_customers(sales_rows(spark, source_dir))
+
+
+def approx_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.approx_top_customers(sales_rows(spark, source_dir))
+
+
+def customer_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_name_resolution(sales_rows(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_segments(sales_rows(spark, source_dir))
+
+
+# -- sales trends ------------------------------------------------------------
+
+def abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.abc_classification(sales_rows(spark, source_dir))
+
+
+def daily_sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.daily_sales_anomalies(sales_rows(spark, source_dir))
+
+
+def weekly_sales_by_distributor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.weekly_sales_by_distributor(sales_rows(spark, source_dir))
+
+
+def returns_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.returns_by_branch(sales_rows(spark, source_dir))
+
+
+def monthly_sales_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.monthly_sales_by_branch(sales_rows(spark, source_dir))
+
+
+def net_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.net_sales_rollup(sales_rows(spark, source_dir))
+
+
+def top_sub_products_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.top_sub_products_by_month(sales_rows(spark, source_dir))
+
+
+def seller_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.seller_rank_by_month(sales_rows(spark, source_dir))
+
+
+def running_net_sales_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.running_net_sales_by_branch(sales_rows(spark, source_dir))
+
+
+def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.month_over_month_growth(sales_rows(spark, source_dir))
+
+
+def margin_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.margin_by_product(sales_rows(spark, source_dir))
+
+
+def lead_time_percentiles_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.lead_time_percentiles_by_branch(sales_rows(spark, source_dir))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.approx_lead_time_quantiles(sales_rows(spark, source_dir))
+
+
+def forecast_accuracy_by_sub_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.forecast_accuracy_by_sub_product(sales_rows(spark, source_dir))
+
+
+# -- stock views -------------------------------------------------------------
+
+def current_stock_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.current_stock_by_branch(stock_rows(spark, source_dir))
+
+
+def near_expiry_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.near_expiry_stock(stock_rows(spark, source_dir))
+
+
+def stock_by_expiry_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.stock_by_expiry_bucket(stock_rows(spark, source_dir))
+
+
+def obsolete_rate_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.obsolete_rate_by_branch(stock_rows(spark, source_dir))
+
+
+def write_off_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.write_off_consistency(stock_rows(spark, source_dir))
+
+
+def stock_value_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.stock_value_trend(stock_rows(spark, source_dir))
+
+
+def stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.stock_cover_days(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
+def slow_moving_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.slow_moving_stock(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
+# -- data quality ------------------------------------------------------------
+
+def validate_sales_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return quality.validate_sales_feeds(i.apl_sales, i.kftd_sales)
+
+
+def validate_stock_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return quality.validate_stock_feeds(i.apl_stock, i.kftd_stock, i.distributors, i.sub_products)
+
+
+def product_lookup_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    sales_all = sm.sales_rows_flagged(i.apl_sales, i.kftd_sales)
+    stock_all = st.stock_rows_flagged(i.apl_stock, i.kftd_stock, i.distributors, i.sub_products)
+    return quality.product_lookup_gaps(sales_all, stock_all, i.sub_products)
+
+
+def roster_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.roster_gaps(sales_rows(spark, source_dir), Inputs(spark, source_dir).employees)
+
+
+def lookup_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return quality.lookup_key_violations(i.employees, i.distributors, i.sub_products)
+
+
+def branch_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.branch_coverage(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
