@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlane.plans import customers, metrics, quality
+from martlane.plans import customers, metrics, publishing, quality
 from martlane.plans import sales_trends as trends
 from martlane.plans import stock_views as stockv
 from martlane.plans import sales_mart as sm
@@ -63,7 +63,7 @@ def _checked_feed_keys(spark: SparkSession, source_dir: str, feed) -> DataFrame:
 
 def build_sales_mart(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return sm.build_sales_mart(i.apl_sales, i.kftd_sales, target_dir)
+    return publishing.build_sales_mart(i.apl_sales, i.kftd_sales, target_dir)
 
 
 def build_stock_mart(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -347,3 +347,22 @@ def lookup_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.branch_coverage(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
+# -- operations on published tables ------------------------------------------
+
+def resume_mart_build(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Rebuild and republish both marts from the raw feeds; safe to rerun
+    after a stop at any point. Returns the published sales mart."""
+    i = Inputs(spark, source_dir)
+    sales, _ = publishing.rebuild_marts(i.apl_sales, i.kftd_sales, i.apl_stock, i.kftd_stock,
+                                        i.distributors, i.sub_products, target_dir)
+    return sales
+
+
+def refresh_dashboard_tables(spark: SparkSession, source_dir: str,
+                             target_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return publishing.refresh_dashboard_tables(i.apl_sales, i.kftd_sales, i.apl_stock,
+                                               i.kftd_stock, i.employees, i.distributors,
+                                               i.sub_products, target_dir)

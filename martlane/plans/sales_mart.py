@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from martlane.functions.text import first_token, formatted_key, longer_than, strip_suffix
 from martlane.functions.timeparts import combine_date_time, lead_time_hours
-from martlane.operators.keys import content_order, number_rows, require_unique_key
+from martlane.operators.keys import content_order, number_rows
 from martlane.sources.feeds import APL_SALES, KFTD_SALES, SalesFeed, check_columns
-from martlane.sources.tables import Scratch, publish_table, stage
+from martlane.sources.tables import Scratch
 
 SALES_MART_COLUMNS = (
     ("ID_Sales", "string"), ("Sales_number", "bigint"),
@@ -141,28 +141,6 @@ def add_sales_keys(rows: DataFrame, scratch: Scratch, start: int | Column = 1) -
         "Sales_number", *ROW_COLUMNS)
 
 
-def build_sales_mart(apl_raw: DataFrame, kftd_raw: DataFrame,
-                     target_dir: str | None = None) -> DataFrame:
-    """Build, check and publish the keyed sales mart; returns the published table.
-
-    Quarantined rows are published as their own table with the failing
-    column. The raw feeds are only read.
-    """
-    spark = apl_raw.sparkSession
-    scratch = Scratch(spark, "sales")
-    try:
-        flagged = stage(sales_rows_flagged(apl_raw, kftd_raw), scratch, "flagged")
-        publish_table(flagged.where(F.col("failed_column") != "").drop("_rank"),
-                      SALES_QUARANTINE_TABLE, target_dir)
-        good = flagged.where(F.col("failed_column") == "")
-        mart = add_sales_keys(good, scratch)
-        published = publish_table(mart, SALES_TABLE, target_dir,
-                                  check=lambda t: require_unique_key(t, ["ID_Sales"], SALES_TABLE))
-    finally:
-        scratch.cleanup()
-    return published
-
-
 def audit_lead_time(apl_raw: DataFrame, kftd_raw: DataFrame) -> DataFrame:
     """Each feed row's source dates and times beside the derived stamps and
     lead time, for checking the derivation by eye."""

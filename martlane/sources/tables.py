@@ -116,9 +116,11 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def publish_table(df: DataFrame, name: str, target_dir: str | None = None,
-                  check=None) -> DataFrame:
+                  check=None, extras: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and switch readers to it.
 
+    ``extras`` maps a suffix to a companion DataFrame (such as a load log)
+    written beside the version folder, so it switches together with the data.
     ``check``, if given, runs on the written version before the switch and
     may raise to stop publication. The previous version stays readable until
     the switch, so a failure at any point leaves either the old or the new
@@ -128,12 +130,23 @@ def publish_table(df: DataFrame, name: str, target_dir: str | None = None,
     target = target_dir or default_target(spark)
     path = version_path(target, name)
     df.write.parquet(path)
+    for suffix, extra in (extras or {}).items():
+        extra.write.parquet(path + suffix)
     if check is not None:
         check(spark.read.parquet(path))
     point_table(spark, name, path)
     return spark.table(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a catalog table currently reads."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_check_name(name)}").collect()
+    for r in rows:
+        if r.col_name == "Location":
+            return r.data_type
+    raise ValueError(f"table {name} has no location")
+
+
 def drop_table_if_exists(spark: SparkSession, name: str) -> bool:
     """Drop a derived table if it exists; returns whether it existed."""
     existed = table_exists(spark, name)
