@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlane.plans import customers, metrics, publishing, quality
+from martlane.plans import customers, forecasting, metrics, positions, publishing, quality
 from martlane.plans import sales_trends as trends
 from martlane.plans import stock_views as stockv
 from martlane.plans import sales_mart as sm
 from martlane.plans import stock_mart as st
-from martlane.sources.feeds import APL_STOCK, KFTD_STOCK, Inputs
+from martlane.sources.feeds import APL_STOCK, KFTD_STOCK, Inputs, table_path
 from martlane.sources.tables import Scratch
+from martlane.streaming import feeds as streams
 
 
 def sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,3 +367,56 @@ def refresh_dashboard_tables(spark: SparkSession, source_dir: str,
     return publishing.refresh_dashboard_tables(i.apl_sales, i.kftd_sales, i.apl_stock,
                                                i.kftd_stock, i.employees, i.distributors,
                                                i.sub_products, target_dir)
+
+
+def upsert_stock_positions(spark: SparkSession, source_dir: str,
+                           target_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return positions.upsert_stock_positions(i.apl_stock, i.kftd_stock, target_dir)
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _feed_files(source_dir: str, table: str) -> str:
+    """File pattern a stream watches for one feed: its Parquet files."""
+    return table_path(source_dir, table).replace(".parquet", "*.parquet")
+
+
+def stream_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.sales_mart_stream(spark, _feed_files(source_dir, "apl_sales_feed"),
+                                     _feed_files(source_dir, "kftd_sales_feed"))
+
+
+def stream_daily_branch_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.daily_branch_sales_stream(spark, _feed_files(source_dir, "apl_sales_feed"),
+                                             _feed_files(source_dir, "kftd_sales_feed"))
+
+
+def stream_stock_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stock_positions_stream(spark, _feed_files(source_dir, "apl_stock_feed"),
+                                          _feed_files(source_dir, "kftd_stock_feed"))
+
+
+def stream_late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.late_arrival_stream(spark, _feed_files(source_dir, "apl_sales_feed"),
+                                       _feed_files(source_dir, "kftd_sales_feed"))
+
+
+# -- models ------------------------------------------------------------------
+
+def demand_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasting.demand_forecast_model(sales_rows(spark, source_dir))
+
+
+def smoothed_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasting.smoothed_demand_forecast(sales_rows(spark, source_dir))
+
+
+def obsolescence_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk scores for stock rows from 2023 on, keyed by ``ID_Stock``."""
+    from martlane.sources.tables import stage
+    i = Inputs(spark, source_dir)
+    scratch = Scratch(spark, "risk")
+    keyed = stage(st.keyed_stock_mart(i.apl_stock, i.kftd_stock, i.distributors, i.sub_products,
+                                      scratch), scratch, "keyed")
+    return forecasting.obsolescence_risk_model(keyed)
