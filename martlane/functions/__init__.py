@@ -17,6 +17,9 @@ from martlane.functions.text import (
 )
 from martlane.functions.timeparts import (
     combine_date_time,
+    lead_time_from_micros,
+    stamp_from_micros,
+    time_micros,
     hours_rounded,
     lead_time_hours,
     month_start,
@@ -27,7 +30,8 @@ from martlane.functions.timeparts import (
 
 __all__ = [
     "absolute_percent_error", "combine_date_time", "contains_ignoring_case",
-    "first_token", "fold", "formatted_key", "hours_rounded", "lead_time_hours",
+    "first_token", "fold", "formatted_key", "hours_rounded", "lead_time_from_micros",
+    "lead_time_hours", "stamp_from_micros", "time_micros",
     "longer_than", "month_start", "percent_of", "ratio", "seconds_between",
     "strip_suffix", "time_is_valid", "truncated_mean", "week_start", "zero_pad",
 ]

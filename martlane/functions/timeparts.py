@@ -1,10 +1,10 @@
 """Date and time-of-day expressions used to build the sales marts.
 
-The feeds carry a calendar date and a separate time-of-day text. These
-expressions combine them into a ``timestamp_ntz`` without ever consulting the
-session time zone, and compute the signed lead time between two such stamps.
-Everything is a built-in Spark expression, so it stays inside whole-stage
-codegen.
+The feeds carry a calendar date and a separate time-of-day text. A time is
+parsed once into microseconds since midnight (:func:`time_micros`); the
+stamp and the lead time are then plain arithmetic on that number and the
+date, without ever consulting the session time zone. Everything is a
+built-in Spark expression, so it stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -13,41 +13,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # H:mm:ss or HH:mm:ss, optionally followed by a dot and 1-7 fraction digits.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,7}))?$"
+TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?$"
 
+MICROS_PER_SECOND = 1_000_000
 
-def _time_text(time: Column) -> Column:
-    return F.trim(time)
 
+def time_micros(time: Column) -> Column:
+    """Microseconds since midnight of a valid time of day; null otherwise.
 
-def time_is_valid(time: Column) -> Column:
-    """True when ``time`` reads as a valid time of day; false for null or junk.
-
-    Hours run 0-23, minutes and seconds 0-59. Surrounding spaces are ignored.
+    Valid means, after trimming surrounding spaces, H:mm:ss or HH:mm:ss with
+    hours 0-23 and minutes and seconds 0-59, optionally followed by a dot and
+    1-7 fraction digits; the fraction is cut to microseconds. Null, empty and
+    junk texts give null, never midnight.
     """
-    t = _time_text(time)
-    ok = t.rlike(TIME_PATTERN)
-    h = F.regexp_extract(t, TIME_PATTERN, 1).cast("int")
-    m = F.regexp_extract(t, TIME_PATTERN, 2).cast("int")
-    s = F.regexp_extract(t, TIME_PATTERN, 3).cast("int")
-    return F.coalesce(ok & (h <= 23) & (m <= 59) & (s <= 59), F.lit(False))
+    t = F.trim(time)
+    parts = F.split(t, r"[:.]")
+    h = F.try_element_at(parts, F.lit(1)).try_cast("long")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("long")
+    s = F.try_element_at(parts, F.lit(3)).try_cast("long")
+    frac = F.coalesce(F.try_element_at(parts, F.lit(4)), F.lit(""))
+    micros = F.substring(F.rpad(frac, 6, "0"), 1, 6).try_cast("long")
+    valid = t.rlike(TIME_PATTERN) & (h <= 23) & (m <= 59) & (s <= 59)
+    return F.when(valid, ((h * 60 + m) * 60 + s) * MICROS_PER_SECOND + micros)
 
 
-def whole_seconds_of_day(time: Column) -> Column:
-    """Seconds since midnight of a valid time, fraction dropped; null if invalid."""
-    t = _time_text(time)
-    h = F.regexp_extract(t, TIME_PATTERN, 1).cast("long")
-    m = F.regexp_extract(t, TIME_PATTERN, 2).cast("long")
-    s = F.regexp_extract(t, TIME_PATTERN, 3).cast("long")
-    return F.when(time_is_valid(time), h * 3600 + m * 60 + s)
+def time_is_valid(time: Column) -> Column:
+    """True when ``time`` reads as a valid time of day; false for null or junk."""
+    return time_micros(time).isNotNull()
 
 
-def microseconds_of_day(time: Column) -> Column:
-    """Microseconds since midnight of a valid time, fraction cut to 6 digits."""
-    t = _time_text(time)
-    frac = F.regexp_extract(t, TIME_PATTERN, 5)
-    micros = F.substring(F.rpad(frac, 6, "0"), 1, 6).cast("long")
-    return whole_seconds_of_day(time) * 1_000_000 + micros
+def stamp_from_micros(date: Column, micros: Column) -> Column:
+    """``timestamp_ntz`` of a date plus microseconds of the day; null if either is."""
+    return F.when(date.isNotNull() & micros.isNotNull(),
+                  F.timestamp_add("MICROSECOND", micros, date.cast("timestamp_ntz")))
 
 
 def combine_date_time(date: Column, time: Column) -> Column:
@@ -56,24 +54,26 @@ def combine_date_time(date: Column, time: Column) -> Column:
     Null when the date is null or the time is null or invalid; an invalid time
     never turns into midnight. The result does not depend on the session zone.
     """
-    us = microseconds_of_day(time)
-    return F.when(
-        date.isNotNull() & us.isNotNull(),
-        F.timestamp_add("MICROSECOND", us, date.cast("timestamp_ntz")),
-    )
+    return stamp_from_micros(date, time_micros(time))
 
 
-def seconds_between(start_date: Column, start_time: Column,
-                    end_date: Column, end_time: Column) -> Column:
-    """Signed count of whole-second boundaries from start to end.
+def whole_seconds(micros: Column) -> Column:
+    return F.floor(micros / MICROS_PER_SECOND).cast("long")
 
-    Equal to the difference of the two stamps after dropping both fractions.
-    Computed from the date and time parts, so no time zone is involved.
-    """
-    s0 = whole_seconds_of_day(start_time)
-    s1 = whole_seconds_of_day(end_time)
+
+def seconds_between_micros(start_date: Column, start_micros: Column,
+                           end_date: Column, end_micros: Column) -> Column:
+    """Signed count of whole-second boundaries from start to end: the
+    difference of the two stamps after dropping both fractions."""
     days = F.datediff(end_date, start_date).cast("long")
-    return days * 86400 + (s1 - s0)
+    return days * 86400 + (whole_seconds(end_micros) - whole_seconds(start_micros))
+
+
+def seconds_between(start_date: Column, start_time: Column,
+                    end_date: Column, end_time: Column) -> Column:
+    """Whole-second boundaries between two date and time-text pairs."""
+    return seconds_between_micros(start_date, time_micros(start_time),
+                                  end_date, time_micros(end_time))
 
 
 def hours_rounded(seconds: Column) -> Column:
@@ -87,13 +87,17 @@ def hours_rounded(seconds: Column) -> Column:
     return signed.cast("double") / F.lit(100.0).cast("double")
 
 
+def lead_time_from_micros(start_date: Column, start_micros: Column,
+                          end_date: Column, end_micros: Column) -> Column:
+    """Signed lead time in hours between two parsed stamps; null if any part is."""
+    return hours_rounded(seconds_between_micros(start_date, start_micros, end_date, end_micros))
+
+
 def lead_time_hours(start_date: Column, start_time: Column,
                     end_date: Column, end_time: Column) -> Column:
     """Signed lead time in hours from the first stamp to the second, 2 decimals."""
-    secs = seconds_between(start_date, start_time, end_date, end_time)
-    ok = (start_date.isNotNull() & end_date.isNotNull()
-          & time_is_valid(start_time) & time_is_valid(end_time))
-    return F.when(ok, hours_rounded(secs))
+    return lead_time_from_micros(start_date, time_micros(start_time),
+                                 end_date, time_micros(end_time))
 
 
 def month_start(date: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.functions.text import first_token, formatted_key, longer_than, strip_suffix
-from martlane.functions.timeparts import combine_date_time, lead_time_hours
+from martlane.functions.timeparts import lead_time_from_micros, stamp_from_micros, time_micros
 from martlane.operators.keys import content_order, number_rows
 from martlane.sources.feeds import APL_SALES, KFTD_SALES, SalesFeed, check_columns
 from martlane.sources.tables import Scratch
@@ -54,11 +54,14 @@ def prepare_sales(raw: DataFrame, feed: SalesFeed) -> DataFrame:
     out = raw
     if feed.suffix_length:
         out = out.withColumn("ITEM_NAME", strip_suffix(F.col("ITEM_NAME"), feed.suffix_length))
-    return out.withColumns({
-        "transaction_datetime": combine_date_time(d, t),
-        "manuf_datetime": combine_date_time(md, mt),
-        "lead_time_update": lead_time_hours(d, t, md, mt),
-    })
+    # Each time text is parsed once; stamps and lead time reuse the result.
+    parsed = out.withColumns({"_t_us": time_micros(t), "_mt_us": time_micros(mt)})
+    t_us, mt_us = F.col("_t_us"), F.col("_mt_us")
+    return parsed.withColumns({
+        "transaction_datetime": stamp_from_micros(d, t_us),
+        "manuf_datetime": stamp_from_micros(md, mt_us),
+        "lead_time_update": lead_time_from_micros(d, t_us, md, mt_us),
+    }).drop("_t_us", "_mt_us")
 
 
 def prepare_sales_apl(raw: DataFrame) -> DataFrame:
