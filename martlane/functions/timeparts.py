@@ -25,13 +25,17 @@ def time_micros(time: Column) -> Column:
     hours 0-23 and minutes and seconds 0-59, optionally followed by a dot and
     1-7 fraction digits; the fraction is cut to microseconds. Null, empty and
     junk texts give null, never midnight.
+
+    One regular-expression test checks the shape; the fields are then cut out
+    with plain delimiter searches, so the expression stays cheap even where
+    the optimizer repeats it inside a pushed-down filter.
     """
     t = F.trim(time)
-    parts = F.split(t, r"[:.]")
-    h = F.try_element_at(parts, F.lit(1)).try_cast("long")
-    m = F.try_element_at(parts, F.lit(2)).try_cast("long")
-    s = F.try_element_at(parts, F.lit(3)).try_cast("long")
-    frac = F.coalesce(F.try_element_at(parts, F.lit(4)), F.lit(""))
+    h = F.substring_index(t, ":", 1).try_cast("long")
+    m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("long")
+    sec_text = F.substring_index(t, ":", -1)
+    s = F.substring_index(sec_text, ".", 1).try_cast("long")
+    frac = F.when(sec_text.contains("."), F.substring_index(sec_text, ".", -1)).otherwise(F.lit(""))
     micros = F.substring(F.rpad(frac, 6, "0"), 1, 6).try_cast("long")
     valid = t.rlike(TIME_PATTERN) & (h <= 23) & (m <= 59) & (s <= 59)
     return F.when(valid, ((h * 60 + m) * 60 + s) * MICROS_PER_SECOND + micros)
@@ -79,12 +83,12 @@ def seconds_between(start_date: Column, start_time: Column,
 def hours_rounded(seconds: Column) -> Column:
     """Seconds as hours rounded to 2 decimals, halves away from zero.
 
-    Uses integer arithmetic: 18 s is 0.01 h, -18 s is -0.01 h, 17 s is 0.0 h.
+    Exact decimal arithmetic: 18 s is 0.01 h, -18 s is -0.01 h, 17 s is 0.0 h.
+    The quotient keeps 6 decimals, enough to tell every multiple of 1/3600
+    from the rounding midpoint, and ``seconds`` is referenced only once.
     """
-    a = F.abs(seconds) + 18
-    hundredths = F.floor(a / 36).cast("long")
-    signed = F.when(seconds < 0, -hundredths).otherwise(hundredths)
-    return signed.cast("double") / F.lit(100.0).cast("double")
+    hours = seconds.cast("decimal(20,0)") / F.lit(3600).cast("decimal(4,0)")
+    return F.round(hours, 2).cast("double")
 
 
 def lead_time_from_micros(start_date: Column, start_micros: Column,
