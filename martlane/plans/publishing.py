@@ -53,8 +53,9 @@ def build_sales_mart(apl_raw: DataFrame, kftd_raw: DataFrame,
         flagged = stage(sm.sales_rows_flagged(apl_raw, kftd_raw), scratch, "flagged")
         publish_table(flagged.where(F.col("failed_column") != "").drop("_rank"),
                       sm.SALES_QUARANTINE_TABLE, target_dir)
+        # The numbering reads staged rows, so the numbered mart is stable
+        # and is written once, straight into the published version.
         mart = sm.add_sales_keys(flagged.where(F.col("failed_column") == ""), scratch)
-        mart = stage(mart, scratch, "keyed")
         loads = mart.agg(F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("rows"),
                          F.min("Sales_number").alias("first_number"),
                          F.max("Sales_number").alias("last_number"))

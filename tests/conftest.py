@@ -45,7 +45,6 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
     shutil.rmtree(scratch, ignore_errors=True)
