@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from martlane.functions.text import fold, strip_suffix
 from martlane.sources.feeds import APL_STOCK, KFTD_STOCK, StockFeed
-from martlane.sources.tables import publish_table, table_exists
+from martlane.sources.tables import (latest_batch_version, publish_table, table_exists,
+                                     write_batch_version)
 
 POSITION_COLUMNS = ["distributor", "branch", "sub_product", "batch", "qty", "value",
                     "exp_date", "date_updated"]
@@ -83,6 +84,22 @@ def upsert(rows: DataFrame, target_dir: str | None = None) -> DataFrame:
     return publish_table(live_positions(new_state), POSITIONS_TABLE, target_dir)
 
 
+def upsert_batch(rows: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Merge one micro-batch into a state kept as batch versions in
+    ``state_dir``: the newest version before this batch plus the new rows
+    become this batch's version. Replaying a batch rewrites the same version."""
+    spark: SparkSession = rows.sparkSession
+    previous = latest_batch_version(spark, state_dir, before=batch_id)
+    state = spark.read.parquet(previous) if previous else None
+    write_batch_version(merge_positions(state, rows), state_dir, batch_id)
+
+
+def positions_from_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Live positions of the newest state version in ``state_dir``, if any."""
+    latest = latest_batch_version(spark, state_dir)
+    return live_positions(spark.read.parquet(latest)) if latest else None
+
+
 def upsert_stock_positions(apl_raw: DataFrame, kftd_raw: DataFrame,
                            target_dir: str | None = None) -> DataFrame:
     """Merge the snapshot rows of both stock feeds into the position table."""

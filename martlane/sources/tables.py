@@ -153,3 +153,34 @@ def drop_table_if_exists(spark: SparkSession, name: str) -> bool:
     if existed:
         spark.sql(f"DROP TABLE IF EXISTS {_check_name(name)}")
     return existed
+
+
+def write_batch_version(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write ``df`` whole as the version of ``folder`` for one micro-batch.
+
+    A replayed batch replaces its own version folder; earlier versions stay
+    untouched, so the state before the batch is always still readable.
+    """
+    path = f"{folder.rstrip('/')}/batch={int(batch_id):020d}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def latest_batch_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest completely written batch version under ``folder`` (only
+    those below batch ``before`` if given); None when there is none."""
+    fs, p = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        number = int(name[len("batch="):])
+        if before is not None and number >= before:
+            continue
+        done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if done and (best is None or number > best[0]):
+            best = (number, status.getPath().toString())
+    return None if best is None else best[1]

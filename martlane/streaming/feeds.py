@@ -19,7 +19,8 @@ from martlane.functions.text import fold
 from martlane.plans import positions as pos
 from martlane.plans import sales_mart as sm
 from martlane.sources.feeds import APL_SALES, APL_STOCK, KFTD_SALES, KFTD_STOCK, ddl_schema
-from martlane.sources.tables import Scratch, checkpoint_root, publish_table, table_exists
+from martlane.sources.tables import (Scratch, checkpoint_root, latest_batch_version,
+                                     point_table, write_batch_version)
 
 # Sales numbers of one micro-batch start at batch id times this block size.
 BATCH_NUMBER_BLOCK = 1_000_000_000_000
@@ -97,7 +98,10 @@ def daily_branch_sales_stream(spark: SparkSession, apl_pattern: str, kftd_patter
     A stateful streaming aggregation keyed by distributor, folded branch and
     date. No watermark: lines arriving months late still update their own
     day, and the key space (branches x days) does not grow with the rows.
-    Each trigger republishes the complete totals table.
+    Each micro-batch writes the complete totals as its own version folder
+    (replaced whole if the batch is replayed); the newest version is the
+    result and is published as catalog table ``table``, also after a restart
+    that finds no new files.
     """
     base = output_dir or state_folder(spark, "daily-branch-sales", apl_pattern, kftd_pattern)
     rows = []
@@ -115,10 +119,12 @@ def daily_branch_sales_stream(spark: SparkSession, apl_pattern: str, kftd_patter
         out = batch.select(F.col("Distributor").alias("distributor"), "branch",
                            F.col("Transaction_date").alias("day"), "lines", "sales_units",
                            "net_sales")
-        publish_table(out, table, f"{base}/tables")
+        write_batch_version(out, f"{base}/totals", batch_id)
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{base}/checkpoint")
-    if table_exists(spark, table):
+    latest = latest_batch_version(spark, f"{base}/totals")
+    if latest:
+        point_table(spark, table, latest)
         return spark.table(table)
     return spark.createDataFrame([], "distributor string, branch string, day date, lines bigint, "
                                      "sales_units bigint, net_sales bigint")
@@ -128,19 +134,22 @@ def stock_positions_stream(spark: SparkSession, apl_pattern: str, kftd_pattern:
                            output_dir: str | None = None) -> DataFrame:
     """Apply stock snapshot rows to the position table as feed files arrive.
 
-    Each micro-batch is merged into the stored state (latest snapshot wins
-    per key, whatever the arrival order); replaying a batch changes nothing.
+    Each micro-batch is merged into the stream's own state (latest snapshot
+    wins per key, whatever the arrival order), kept as one version folder per
+    batch; replaying a batch rewrites its version with the same rows. The
+    live positions of the newest version are the result.
     """
     base = output_dir or state_folder(spark, "stock-positions", apl_pattern, kftd_pattern)
     apl = pos.snapshot_rows(read_feed_stream(spark, apl_pattern, APL_STOCK), APL_STOCK)
     kftd = pos.snapshot_rows(read_feed_stream(spark, kftd_pattern, KFTD_STOCK), KFTD_STOCK)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        pos.upsert(batch, f"{base}/tables")
+        pos.upsert_batch(batch, f"{base}/state", batch_id)
 
     _run(apl.unionByName(kftd).writeStream.foreachBatch(merge), f"{base}/checkpoint")
-    if table_exists(spark, pos.POSITIONS_TABLE):
-        return spark.table(pos.POSITIONS_TABLE)
+    current = pos.positions_from_state(spark, f"{base}/state")
+    if current is not None:
+        return current
     return spark.createDataFrame([], ", ".join(
         f"{c} {t}" for c, t in zip(pos.POSITION_COLUMNS, ["string"] * 4 + ["bigint", "bigint",
                                                                             "date", "date"])))

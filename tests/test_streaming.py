@@ -51,3 +51,63 @@ def test_sales_stream_with_restart_equals_batch(spark, sf0001, tmp_path):
     assert rerun.count() == final.count()
     assert final.select("Sales_number").distinct().count() == final.count()
     assert final.where(F.col("Sales_number") <= 0).count() == 0
+
+
+def _arrive_all(src, dst):
+    for f in os.listdir(src):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(src, f), os.path.join(dst, os.path.basename(src) + f))
+
+
+def test_daily_branch_totals_survive_a_rerun_without_new_files(spark, sf0001, tmp_path):
+    raw = Inputs(spark, sf0001)
+    landing = tmp_path / "landing"
+    apl_parts = _land(raw.apl_sales, str(landing / "apl_all"), 2)
+    kftd_parts = _land(raw.kftd_sales, str(landing / "kftd_all"), 2)
+    apl_in, kftd_in = landing / "apl", landing / "kftd"
+    apl_in.mkdir(), kftd_in.mkdir()
+    out = str(tmp_path / "out")
+    args = (f"{apl_in}/*.parquet", f"{kftd_in}/*.parquet", out)
+    _arrive_all(apl_parts[0], apl_in)
+    _arrive_all(kftd_parts[0], kftd_in)
+    streams.daily_branch_sales_stream(spark, *args)
+    _arrive_all(apl_parts[1], apl_in)
+    _arrive_all(kftd_parts[1], kftd_in)
+    final = sorted(map(repr, streams.daily_branch_sales_stream(spark, *args).collect()))
+    rerun = sorted(map(repr, streams.daily_branch_sales_stream(spark, *args).collect()))
+
+    rows = ep.sales_rows(spark, sf0001)
+    want = (rows.groupBy("Distributor", F.lower(F.rtrim("Branch")).alias("_b"), "Transaction_date")
+            .agg(F.min("Branch").alias("branch"), F.count(F.lit(1)).alias("lines"),
+                 F.sum("Sales_unit").alias("sales_units"), F.sum("Net_Sales").alias("net_sales"))
+            .select(F.col("Distributor").alias("distributor"), "branch",
+                    F.col("Transaction_date").alias("day"), "lines", "sales_units", "net_sales"))
+    assert final
+    assert final == sorted(map(repr, want.collect()))
+    assert rerun == final
+
+
+def test_stock_position_stream_rerun_equals_batch_merge(spark, sf0001, tmp_path):
+    raw = Inputs(spark, sf0001)
+    landing = tmp_path / "landing"
+    apl_parts = _land(raw.apl_stock, str(landing / "apl_all"), 2)
+    kftd_parts = _land(raw.kftd_stock, str(landing / "kftd_all"), 2)
+    apl_in, kftd_in = landing / "apl", landing / "kftd"
+    apl_in.mkdir(), kftd_in.mkdir()
+    out = str(tmp_path / "out")
+    args = (f"{apl_in}/*.parquet", f"{kftd_in}/*.parquet", out)
+    # Later files first, so older snapshots arrive after newer ones.
+    _arrive_all(apl_parts[1], apl_in)
+    _arrive_all(kftd_parts[1], kftd_in)
+    streams.stock_positions_stream(spark, *args)
+    _arrive_all(apl_parts[0], apl_in)
+    _arrive_all(kftd_parts[0], kftd_in)
+    final = sorted(map(repr, streams.stock_positions_stream(spark, *args).collect()))
+    rerun = sorted(map(repr, streams.stock_positions_stream(spark, *args).collect()))
+
+    from martlane.plans import positions as pos
+    want = pos.live_positions(pos.merge_positions(None, pos.both_feeds(raw.apl_stock,
+                                                                       raw.kftd_stock)))
+    assert final
+    assert final == sorted(map(repr, want.collect()))
+    assert rerun == final
