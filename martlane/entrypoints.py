@@ -272,6 +272,10 @@ def margin_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.margin_by_product(sales_rows(spark, source_dir))
 
 
+def cycle_time_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.cycle_time_by_branch_month(sales_rows(spark, source_dir))
+
+
 def lead_time_percentiles_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.lead_time_percentiles_by_branch(sales_rows(spark, source_dir))
 

@@ -95,6 +95,23 @@ def monthly_sales_by_branch(sales: DataFrame) -> DataFrame:
                       "sales_units", "net_sales", "gross_profit", "net_profit")
 
 
+def cycle_time_by_branch_month(sales: DataFrame) -> DataFrame:
+    """The dashboard's cycle time per month, distributor and branch: lines
+    with a lead time, their exact mean lead time and how many are negative
+    (manufactured after the sale, a sign of bad feed times).
+
+    Rows without a transaction date or a lead time are left out.
+    """
+    rows = (dated(sales).where(F.col("Lead_time").isNotNull())
+            .withColumn("month", month_start(F.col("Transaction_date"))))
+    per = group_folded(rows, [("Branch", "branch")], [
+        F.count(F.lit(1)).alias("lines"), lead_time_mean().alias("avg_cycle_time"),
+        F.count_if(F.col("Lead_time") < 0).cast("long").alias("negative_lines"),
+    ], exact=["month", "Distributor"])
+    return per.select("month", F.col("Distributor").alias("distributor"), "branch", "lines",
+                      "avg_cycle_time", "negative_lines")
+
+
 def net_sales_rollup(sales: DataFrame) -> DataFrame:
     """Net sales and lines at four levels: total, distributor, branch within
     distributor and product within branch.
