@@ -187,18 +187,37 @@ def read_checked(spark: SparkSession, source_dir: str, table: str,
     return check_columns(df, columns, table)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's default parallelism when
+    its scan yields fewer splits than that, else ``df`` unchanged.
+
+    A feed delivered as a few unsplittable files would otherwise parse all
+    its rows in a few tasks. A large feed already has more splits than cores
+    and gets no extra shuffle. Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Inputs:
-    """The raw tables of one source folder, read lazily and schema-checked."""
+    """The raw tables of one source folder, read lazily and schema-checked.
+
+    The feeds are spread over all cores when their files split too little
+    (:func:`spread_small_scan`); lookup tables are read as they are.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
 
     def sales_feed(self, feed: SalesFeed) -> DataFrame:
-        return read_checked(self.spark, self.source_dir, feed.table, feed.schema)
+        return spread_small_scan(read_checked(self.spark, self.source_dir, feed.table, feed.schema))
 
     def stock_feed(self, feed: StockFeed) -> DataFrame:
-        return read_checked(self.spark, self.source_dir, feed.table, feed.schema)
+        return spread_small_scan(read_checked(self.spark, self.source_dir, feed.table, feed.schema))
 
     @property
     def apl_sales(self) -> DataFrame:
