@@ -220,8 +220,11 @@ def lead_time_percentiles_by_branch(sales: DataFrame) -> DataFrame:
         F.min("Branch").alias("branch"),
         (F.count_if(F.col("Lead_time") < 0).cast("double") / F.count(F.lit(1))).alias("negative_share"),
         lead_time_mean().alias("mean"))
-    return (pct.join(other, ["Distributor", "_branch"])
-            .select(F.col("Distributor").alias("distributor"), "branch", "n", "p50", "p90",
+    # Null branches form one group, so the two halves meet null-safely.
+    same = ((pct["Distributor"] == other["Distributor"])
+            & pct["_branch"].eqNullSafe(other["_branch"]))
+    return (pct.join(other, same)
+            .select(pct["Distributor"].alias("distributor"), "branch", "n", "p50", "p90",
                     "negative_share", "mean"))
 
 
