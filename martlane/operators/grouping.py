@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.text import fold
@@ -27,12 +27,21 @@ def group_folded(df: DataFrame, folded: Sequence[tuple[str, str]],
     """Aggregate ``df`` by folded text columns plus exact columns.
 
     ``folded`` pairs each source column with its output label name. Null is
-    its own group and shows a null label. With ``keep_keys`` the fold keys
-    stay in the output as ``_key_<label>`` for joining to other aggregates.
+    its own group and shows a null label. A label belongs to its text group
+    as a whole: when other columns also split the rows (a day, a month or a
+    second name), the label is the group's smallest spelling over all of
+    ``df``, not only over the rows of one output row. That minimum is taken
+    over the aggregated rows, which hold at most one row per group and
+    value of the other columns. With ``keep_keys`` the fold keys stay in the
+    output as ``_key_<label>`` for joining to other aggregates.
     """
     keys = [fold(F.col(f"`{src}`")).alias(key_name(label)) for src, label in folded]
     labels = [F.min(F.col(f"`{src}`")).alias(label) for src, label in folded]
     out = df.groupBy(*keys, *[F.col(f"`{c}`") for c in exact]).agg(*labels, *aggs)
+    if exact or len(folded) > 1:
+        out = out.withColumns({
+            label: F.min(F.col(label)).over(Window.partitionBy(F.col(key_name(label))))
+            for _, label in folded})
     cols = [label for _, label in folded] + list(exact)
     cols += [c for c in out.columns if c not in cols and not c.startswith("_key_")]
     if keep_keys:

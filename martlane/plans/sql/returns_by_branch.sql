@@ -1,6 +1,8 @@
--- Returned lines, units and value per folded branch and month against units sold.
+-- Returned lines, units and value per folded branch and month against units sold;
+-- each branch shows its smallest spelling over all months.
 WITH per AS (
-    SELECT min(Branch) AS branch, date_trunc('month', Transaction_date)::DATE AS month,
+    SELECT min(min(Branch)) OVER (PARTITION BY lower(rtrim(Branch, ' '))) AS branch,
+           date_trunc('month', Transaction_date)::DATE AS month,
            count(*) FILTER (WHERE Sales_unit < 0) AS return_lines,
            CAST(coalesce(-sum(Sales_unit) FILTER (WHERE Sales_unit < 0), 0) AS BIGINT) AS returned_units,
            CAST(coalesce(sum(Net_Sales) FILTER (WHERE Sales_unit < 0), 0) AS BIGINT) AS returned_net_sales,

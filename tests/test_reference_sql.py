@@ -26,14 +26,26 @@ def _duck(folder):
     return con
 
 
-def _norm(row):
-    out = []
-    for v in row:
-        if isinstance(v, float):
-            out.append("nan" if math.isnan(v) else round(v, 9))
-        else:
-            out.append(v)
-    return tuple(out)
+def _coarse(row):
+    """Sort key: floats cut to 6 significant digits, so rows that differ only
+    by floating-point noise sort to the same place."""
+    return repr(tuple(("nan" if math.isnan(v) else float(f"{v:.6g}")) if isinstance(v, float) else v
+                      for v in row))
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
+    return a == b
+
+
+def _rows_match(got, want):
+    if len(got) != len(want):
+        return False
+    return all(len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w))
+               for g, w in zip(got, want))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -46,8 +58,8 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", available())
 def test_matches_reference_sql(spark, folder, name):
-    got = [_norm(r) for r in getattr(ep, name)(spark, folder).collect()]
-    want = [_norm(r) for r in _duck(folder).execute(reference_sql(name)).fetchall()]
-    assert sorted(map(repr, got)) == sorted(map(repr, want))
+    got = [tuple(r) for r in getattr(ep, name)(spark, folder).collect()]
+    want = [tuple(r) for r in _duck(folder).execute(reference_sql(name)).fetchall()]
+    assert _rows_match(sorted(got, key=_coarse), sorted(want, key=_coarse)), name
     if name in ORDERED:
-        assert got == want
+        assert _rows_match(got, want), name
