@@ -47,14 +47,15 @@ def demand_forecast_model(sales: DataFrame, origin: str = "2023-01-01", horizon:
     two_years = dt.date(start.year - 2, start.month, 1)
     monthly = monthly_units(sales)
     history = monthly.where(F.col("month") < F.lit(start))
+    labels = monthly.groupBy("_key").agg(F.min("_label").alias("sub_product"))
     fit = history.groupBy("_key").agg(
-        F.min("_label").alias("sub_product"),
         (F.sum(F.when(F.col("month") >= F.lit(year_ago), F.col("units")).otherwise(0))
          .cast("double") / 12.0).alias("level"),
         (F.sum(F.when((F.col("month") >= F.lit(two_years)) & (F.col("month") < F.lit(year_ago)),
                       F.col("units")).otherwise(0)).cast("double") / 12.0).alias("previous"))
     growth = F.when(F.col("previous") > 0, F.col("level") / F.col("previous")).otherwise(F.lit(1.0))
-    model = fit.withColumn("_factor", F.lit(1.0) + F.lit(damping) * (growth - F.lit(1.0)))
+    model = (fit.join(labels, "_key")
+             .withColumn("_factor", F.lit(1.0) + F.lit(damping) * (growth - F.lit(1.0))))
     months = F.explode(F.sequence(F.lit(start), F.add_months(F.lit(start), horizon - 1),
                                   F.expr("INTERVAL 1 MONTH")))
     grid = model.select("_key", "sub_product", "level", "_factor", months.alias("month"))
