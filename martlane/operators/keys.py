@@ -17,23 +17,31 @@ from martlane.sources.tables import Scratch, stage
 def content_order(df: DataFrame, leading: list[Column] | None = None) -> list[Column | str]:
     """A sort order that does not depend on how the data is split.
 
-    Leading expressions (such as a feed rank) first, then a 64-bit hash of the
-    whole row, then the row's own columns by name, which are compared only
-    when the hashes tie. Rows that still tie are identical, so whichever of
-    them gets which number, the numbered table is the same.
+    Leading expressions (such as a feed rank) first, then two independent
+    hashes of the whole row (64 and 32 bits), then the row's own columns by
+    name, which are compared only when both hashes tie. Rows that still tie
+    are identical, so whichever of them gets which number, the numbered
+    table is the same.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    return list(leading or []) + [F.xxhash64(*cols)] + list(df.columns)
+    return list(leading or []) + [F.xxhash64(*cols), F.hash(*cols)] + list(df.columns)
 
 
 def number_rows(df: DataFrame, order: list[Column | str], name: str, scratch: Scratch,
                 start: int | Column = 1, partitions: int | None = None) -> DataFrame:
     """Add column ``name`` numbering the rows ``start, start+1, ...`` in ``order``.
 
-    Identical rows are told apart by their position in the input, so even a
-    table that is one third copies of one row spreads over all partitions.
-    The range-sorted rows are staged once; counting and numbering both read
-    the staged files, so the partition bounds cannot change in between.
+    The rows are range-partitioned on the computed parts of ``order`` (feed
+    rank and row hashes: a few fixed-width values, so the key sample the
+    partitioner gathers stays small however wide the rows are) plus a
+    tie-breaker, and each partition is then sorted by the full order. Rows
+    equal on every computed part are identical apart from a 96-bit hash
+    collision, so the partition bounds never split rows the full order
+    would tell apart. Identical rows are told apart by their position in the
+    input, so even a table that is one third copies of one row spreads over
+    all partitions. The sorted rows are staged once; counting and numbering
+    both read the staged files, so the partition bounds cannot change in
+    between.
     """
     spark = df.sparkSession
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -41,8 +49,9 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str, scratch: Sc
     keys = [c if isinstance(c, str) else f"_ord{i}" for i, c in enumerate(order)] + ["_tie"]
     keyed = df.select("*", *[c.alias(k) for c, k in derived],
                       F.monotonically_increasing_id().alias("_tie"))
+    range_cols = [F.col(k) for _, k in derived] + [F.col("_tie")]
     sort_cols = [F.col(f"`{k}`") for k in keys]
-    ranged = (keyed.repartitionByRange(n_parts, *sort_cols)
+    ranged = (keyed.repartitionByRange(n_parts, *range_cols)
               .sortWithinPartitions(*sort_cols)
               .drop(*[k for _, k in derived], "_tie")
               .withColumn("_part", F.spark_partition_id())
