@@ -114,6 +114,12 @@ def _batch_inputs(batch, metadata: tuple[str, ...]):
             yield begin, end, np.column_stack([text_inputs(texts[begin:end]), numbers[begin:end]])
 
 
+def _probability(inputs: np.ndarray, model: QualityModel) -> np.ndarray:
+    scaled = np.clip((inputs - model.mean) / model.scale, -8, 8)
+    output = machine_output(scaled, model.bias, model.linear, model.factors)
+    return (1 / (1 + np.exp(-np.clip(output, -30, 30)))).astype(np.float64)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                 metadata: tuple[str, ...] = ()) -> QualityModel:
     """Fit on up to ``TRAINING_TEXTS`` labelled texts of either class.
@@ -144,7 +150,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
     mean[WORD_BUCKETS:] = inputs[:, WORD_BUCKETS:].mean(axis=0)
     scale[WORD_BUCKETS:] = inputs[:, WORD_BUCKETS:].std(axis=0) + 1e-3
     weight = class_weights(target, share).astype(np.float32)
-    return QualityModel(metadata, mean, scale, *_fit_machine((inputs - mean) / scale, target, weight))
+    return QualityModel(metadata, mean, scale, *_fit_machine(np.clip((inputs - mean) / scale, -8, 8), target, weight))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -160,11 +166,27 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         machine = fitted.value
         for batch in batches:
             for begin, end, inputs in _batch_inputs(batch, machine.metadata):
-                inputs = np.clip((inputs - machine.mean) / machine.scale, -8, 8)
-                output = machine_output(inputs, machine.bias, machine.linear, machine.factors)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(begin, end - begin),
-                     pa.array((1 / (1 + np.exp(-np.clip(output, -30, 30)))).astype(np.float64))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, end - begin),
+                                                  pa.array(_probability(inputs, machine))], ["doc_id", "score"])
 
     return _selected(docs, model.metadata, F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(
         score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs``, all columns, that score ``threshold`` or more."""
+    find_package(docs.sparkSession)
+    fitted = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        machine = fitted.value
+        for batch in batches:
+            numbers = [batch.column(name).cast(pa.float64()).fill_null(0) for name in machine.metadata]
+            rows = pa.RecordBatch.from_pydict({
+                "text": batch.column("text").cast(pa.binary()),
+                "metadata": pa.array(zip(*numbers) if numbers else [()] * batch.num_rows, pa.list_(pa.float64()))})
+            scores = [_probability(inputs, machine) for _, _, inputs in _batch_inputs(rows, machine.metadata)]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

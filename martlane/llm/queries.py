@@ -13,15 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.llm.exact_dedup import exact_duplicates
+from martlane.llm.jaccard_join import similar_documents
+from martlane.llm.mixing import mix_counts
 from martlane.llm.packing import pack_documents
 from martlane.llm.quality import fit_quality, score_quality
+from martlane.llm.secrets import find_secrets
 from martlane.llm.staging import new_folder
 from martlane.llm.token_files import document_digests, write_token_files
 from martlane.llm.toxicity import fit_toxicity, score_toxicity
+from martlane.llm.url_templates import judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
 # A document is taken to have a property from this probability on.
 THRESHOLD = 0.7
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -71,3 +82,24 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents")
     labels = table(spark, source_dir, "labels").where(~in_fold(4, 2))
     return _decided(score_quality(docs, fit_quality(docs, labels, metadata=("n_chars",))), 4, 2)
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passwords, keys and other random strings in every document."""
+    return find_secrets(table(spark, source_dir, "documents")).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to allow or block every page's url."""
+    return judge_urls(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a mix to the target weights takes."""
+    return mix_counts(table(spark, source_dir, "documents"))
+
+
+def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return similar_documents(table(spark, source_dir, "documents"), width=3, percent=90)
