@@ -17,15 +17,13 @@ one task.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.llm import rice_codec
-from martlane.llm.staging import new_folder, staged
+from martlane.llm.staging import staged, staged_in_place
 from martlane.llm.workers import find_package
 
 _MESSAGE = "sender long, owner int, n int, width int, unary binary, remainders binary, repeated binary"
@@ -36,21 +34,12 @@ def normalised(text):
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _stored_by_sender(docs: DataFrame, buckets: int) -> DataFrame:
-    """Rows with their sender, bucketed by it: later groupings by sender find
-    their rows in place, without a shuffle."""
-    spark = docs.sparkSession
+def _stored_by_sender(docs: DataFrame) -> DataFrame:
+    """Rows with the task that read them as their sender."""
     rows = (docs.select(F.col("doc_id").cast("long"), normalised(F.col("text")).alias("text"))
-            .withColumns({"row": F.monotonically_increasing_id(),
-                          "text_sha256": F.sha2("text", 256),
-                          "fingerprint": F.xxhash64("text")})
-            .withColumn("sender", F.shiftright("row", 33)))
-    name = f"martlane_senders_{uuid.uuid4().hex}"
-    rows.write.bucketBy(buckets, "sender").option("path", new_folder(spark, "senders")).saveAsTable(name)
-    stored = spark.table(name)
-    stored.schema  # resolved here; the catalog entry is no longer needed
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+            .withColumns({"row": F.monotonically_increasing_id(), "text_sha256": F.sha2("text", 256),
+                          "fingerprint": F.xxhash64("text")}))
+    return staged_in_place(rows.withColumn("sender", F.shiftright("row", 33)), "sender", "senders")
 
 
 def _unsigned(values) -> np.ndarray:
@@ -59,7 +48,7 @@ def _unsigned(values) -> np.ndarray:
 
 
 def _messages(stored: DataFrame, owners: int) -> DataFrame:
-    def send(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def send(key, rows):
         values, counts = np.unique(_unsigned(rows["fingerprint"]), return_counts=True)
         owner = ((values >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
         found, begins = np.unique(owner, return_index=True)
@@ -74,7 +63,7 @@ def _messages(stored: DataFrame, owners: int) -> DataFrame:
 
 
 def _replies(messages: DataFrame) -> DataFrame:
-    def answer(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def answer(key, rows):
         received = [rice_codec.decode(m.n, m.width, m.unary, m.remainders) for m in rows.itertuples()]
         repeated = [np.unpackbits(np.frombuffer(m.repeated, np.uint8))[:m.n] == 1 for m in rows.itertuples()]
         values, place, counts = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
@@ -101,7 +90,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     find_package(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = _stored_by_sender(docs, partitions)
+    stored = _stored_by_sender(docs)
     marks = (_replies(_messages(stored, partitions)).groupBy("sender")
              .agg(F.sort_array(F.collect_list(F.struct("owner", "marks"))).alias("parts"))
              .select(F.col("sender"),

@@ -22,6 +22,7 @@ from martlane.llm.staging import new_folder
 from martlane.llm.token_files import document_digests, write_token_files
 from martlane.llm.toxicity import fit_toxicity, score_toxicity
 from martlane.llm.url_templates import judge_urls
+from martlane.llm.version_sketch import compare_versions
 
 TOKENIZER = "word_bpe_49k.json"
 # A document is taken to have a property from this probability on.
@@ -103,3 +104,8 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return similar_documents(table(spark, source_dir, "documents"), width=3, percent=90)
+
+
+def version_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return compare_versions(table(spark, source_dir, "documents"))

@@ -39,6 +39,19 @@ def staged(df: DataFrame, what: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_in_place(df: DataFrame, key: str, what: str) -> DataFrame:
+    """As :func:`staged`, bucketed by ``key``: rows that share a key were in one
+    task and stay together, so later groupings by it need no shuffle."""
+    spark = df.sparkSession
+    name = f"martlane_{what}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", new_folder(spark, what)).saveAsTable(name)
+    stored = spark.table(name)
+    stored.schema  # resolved here; the catalog entry is no longer needed
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _remove_made() -> None:
     while _made:
         files, location = _made.pop()
