@@ -245,7 +245,8 @@ def connected(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every ``node`` of ``links`` (``node``,
     ``other``), as ``low``. Every round passes labels along all links and then
     replaces each label by its own label, until nothing changes."""
-    both = staged(links.union(links.select("other", "node")).distinct(), "links")
+    links = staged(links, "links")
+    both = links.union(links.select("other", "node")).distinct()
     labels = staged(both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low")), "labels")
     while True:
         near = both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("low").alias("near"))

@@ -47,7 +47,7 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, counts
 
 
-def text_groups(texts: list, limit: int = 1 << 22):
+def text_groups(texts: list, limit: int = 1 << 21):
     """Consecutive ranges of ``texts`` with about ``limit`` bytes each."""
     begin = size = 0
     for i, text in enumerate(texts):
