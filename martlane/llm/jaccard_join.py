@@ -8,10 +8,11 @@ treated by size:
   out as many shingles as the threshold allows. Sets that meet in a subset are
   checked against the smallest of them by their sizes alone: if any two of them
   link, both link to that one.
-* **Heavy sets** go into inverted lists. The range of shingle hashes is cut into
-  so many parts that two linked sets agree on at least one whole part; each part
-  is a key with a list of sets. Lists that share members are scanned together,
-  in blocks of bounded size, and every pair in a block is counted exactly.
+* **Heavy sets** put their smallest shingle hashes into inverted lists, so many
+  that two linked sets meet in more than a few lists. Each set therefore leaves
+  its longest lists, those of common passages, and still meets every partner.
+  Sets that meet are scanned together, in blocks of bounded size, and every pair
+  in a block is counted exactly.
 
 The boundary is the largest size at which listing subsets costs less than
 inverted lists. Only links that join groups leave a task, never all pairs.
@@ -19,7 +20,6 @@ inverted lists. Only links that join groups leave a task, never all pairs.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from functools import lru_cache
 from itertools import combinations
 from math import comb
@@ -37,36 +37,27 @@ from martlane.llm.workers import find_package
 # Most sets, and about the most shingles, in one scanned block.
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 19
-# Parts with this many shingles or fewer say little; see _part_keys.
-THIN = 2
+# Lists that linked sets share beyond the first, in per cent of a set's size.
+SPARE_PERCENT = 5
 _SALT = [np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
 
 
-@lru_cache(maxsize=None)
-def _classes(percent: int) -> tuple[list[int], list[tuple[int, int]]]:
-    """Smallest set size of each size class, and its parts and spare parts."""
-    lows, parts = [1], []
-    while lows[-1] < 1 << 40:
-        lows.append(max(lows[-1] + 1, lows[-1] * 10_000 // percent ** 2))
-        differing = 2 * (lows[-1] - 1) * (100 - percent) // (100 + percent)
-        spare = 1 + differing // 12
-        parts.append((differing + 1 + spare, spare))
-    return lows, parts
-
+def _list_count(size: int, percent: int) -> int:
+    """Lists that a set of ``size`` goes into.
 
-@lru_cache(maxsize=None)
-def _edges(parts: int) -> np.ndarray:
-    return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    A partner has at least ``percent`` per cent of the set. Leaving out the
+    others, one list would do for them to meet; the rest is spare.
+    """
+    return size - -(-size * percent // 100) + 1 + size * SPARE_PERCENT // 100
 
 
 @lru_cache(maxsize=None)
 def light_limit(percent: int) -> int:
     """Largest size at which subsets cost less than lists and a scan."""
-    lows, parts = _classes(percent)
     size = 0
     while True:
         subsets = sum(comb(size + 1, out) for out in range((size + 1) * (100 - percent) // 100 + 1))
-        if subsets > parts[bisect_right(lows, size + 1) - 1][0] + size + 1:
+        if subsets > _list_count(size + 1, percent) + size + 1:
             return size
         size += 1
 
@@ -93,29 +84,6 @@ def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
     return sets
 
 
-@np.errstate(over="ignore")
-def _part_keys(values: np.ndarray, sums: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of a set's parts in its own size class, and in the next one if a
-    partner may lie there.
-
-    Linked sets differ in fewer shingles than there are parts, so more than
-    ``spare`` parts agree. Thin parts are left out unless the set has more than
-    ``spare`` of them: another part then still agrees in both sets.
-    """
-    lows, classes = _classes(percent)
-    own = bisect_right(lows, len(values)) - 1
-    found = []
-    for number in {own, bisect_right(lows, len(values) * 100 // percent) - 1}:
-        parts, spare = classes[number]
-        places = np.concatenate([[0], np.searchsorted(values, _edges(parts)), [len(values)]])
-        sizes = np.diff(places)
-        keys = mix(sums[places[1:]] - sums[places[:-1]]
-                   + np.arange(parts, dtype=np.uint64) * _SALT[1] + np.uint64(number) * _SALT[2])
-        thin = sizes <= THIN
-        found.append(keys if thin.sum() > spare else keys[~thin])
-    return found
-
-
 @np.errstate(over="ignore")
 def _set_name(total: np.uint64, size: int) -> int:
     """A set's own hash, from the sum of its mixed elements."""
@@ -124,23 +92,23 @@ def _set_name(total: np.uint64, size: int) -> int:
 
 @np.errstate(over="ignore")
 def _describe(values: np.ndarray, percent: int) -> tuple[int, list[int], list[int], list[int]]:
-    """A set's hash, its subset keys with the subsets' sizes, and its part keys."""
+    """A set's hash, its subset keys with the subsets' sizes, and its lists."""
     size = len(values)
     if not size:
         return 0, [], [], []
     elements = mix(values ^ _SALT[0])
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements, dtype=np.uint64)])
-    name = _set_name(sums[-1], size)
+    total = elements.sum(dtype=np.uint64)
+    name = _set_name(total, size)
     subsets, kept = [], []
     limit = light_limit(percent)
     if size <= limit:
         for out in range(size * (100 - percent) // 100 + 1):
-            left = [sums[-1] - elements[list(c)].sum(dtype=np.uint64) for c in combinations(range(size), out)]
+            left = [total - elements[list(c)].sum(dtype=np.uint64) for c in combinations(range(size), out)]
             subsets += mix(np.array(left, np.uint64) + np.uint64(size - out)).astype(np.int64).tolist()
             kept += [size - out] * len(left)
     lists = []
     if size * 100 // percent > limit:
-        lists = np.concatenate(_part_keys(values, sums, percent)).astype(np.int64).tolist()
+        lists = values[:_list_count(size, percent)].astype(np.int64).tolist()
     return name, subsets, kept, lists
 
 
@@ -172,12 +140,21 @@ def _light_links(described: DataFrame, percent: int) -> DataFrame:
             .select("node", F.col("low.node").alias("other")).distinct())
 
 
-def _bundles(described: DataFrame) -> DataFrame:
-    """Heavy sets that share lists, as rows of ``bundle`` and ``node``. All
-    members of one list are in one bundle."""
-    postings = described.select("node", F.explode("lists").alias("key"))
-    lists = postings.groupBy("key").agg(F.min("node").alias("bundle"), F.max("node").alias("last")).where("bundle <> last")
-    members = staged(postings.join(lists.drop("last"), "key").select("bundle", "node").distinct(), "lists")
+def _bundles(described: DataFrame, percent: int) -> DataFrame:
+    """Heavy sets that may link, as rows of ``bundle`` and ``node``: any two
+    linked sets have a bundle in common."""
+    postings = described.select("node", "n_shingles", F.explode("lists").alias("key"))
+    # Short hashes tell whether a list has different sets; linked sets share several lists.
+    shared = (postings.groupBy("key").agg(F.min(F.hash("node")).alias("low"), F.max(F.hash("node")).alias("high"),
+                                          F.count("*").alias("length")).where("low <> high").select("key", "length"))
+    # The spare lists of the smallest partner that the set can have.
+    spare = F.floor(F.ceil(F.col("n_shingles") * percent / 100) * SPARE_PERCENT / 100).cast("int")
+    rarest = F.slice(F.sort_array("lists"), F.lit(1), F.greatest(F.size("lists") - F.col("spare"), F.lit(0)))
+    kept = staged(postings.join(shared, "key").groupBy("node").agg(
+        F.collect_set(F.struct("length", "key")).alias("lists"), F.first(spare).alias("spare"))
+        .select("node", F.explode(rarest).alias("list")).select("node", "list.key"), "lists")
+    lists = kept.groupBy("key").agg(F.min("node").alias("bundle"), F.max("node").alias("last")).where("bundle <> last")
+    members = staged(kept.join(lists.drop("last"), "key").select("bundle", "node").distinct(), "members")
     lowest = members.groupBy(F.col("node").alias("bundle")).agg(F.min("bundle").alias("lower"))
     return members.join(lowest, "bundle").select(F.col("lower").alias("bundle"), "node").distinct()
 
@@ -209,7 +186,7 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _heavy_links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """Links of heavy sets, by exact counts within blocks of each bundle."""
-    bundles = staged(_bundles(described), "bundles")
+    bundles = staged(_bundles(described, percent), "bundles")
     chosen = (described.groupBy("node").agg(F.min("doc_id").alias("chosen"), F.first("n_shingles").alias("size"))
               .join(bundles.select("node").distinct(), "node"))
 
