@@ -19,11 +19,12 @@ from martlane.llm.staging import staged, staged_in_place
 # Code points of a paragraph's pieces, which end with a word where possible.
 PIECE = 64
 TABLES = 3
-# Cells of each table in the fingerprint, and how much larger a retry is.
+# Cells of each table in the fingerprint. A retry has this many times as many,
+# and no fewer than twice the digests of both versions.
 CELLS = 8
 RETRY_FACTOR = 4
 # Times that each table is searched for cells with one digest.
-PASSES = 4
+PASSES = 3
 _PIECES = rf"[^\n]{{1,{PIECE - 1}}}(?:\s|$)|[^\n]{{1,{PIECE}}}"
 
 
@@ -36,8 +37,8 @@ def _check(digest: Column) -> Column:
     return F.hash(digest, F.lit("check"))
 
 
-def _cell(digest: Column, table: int, size: int) -> Column:
-    return F.pmod(F.hash(digest, F.lit(table), F.lit(size)), F.lit(size)) + table * size
+def _cell(digest: Column, table: int) -> Column:
+    return F.pmod(F.hash(digest, F.lit(table), "size"), "size") + F.col("size") * table
 
 
 def _combined(rows: DataFrame, *keys: str) -> DataFrame:
@@ -47,34 +48,37 @@ def _combined(rows: DataFrame, *keys: str) -> DataFrame:
     return cells.where("count <> 0 or digest <> 0 or check <> 0")
 
 
-def sketch(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """Cells per ``keys`` from rows with a ``digest`` and its signed ``count``."""
-    cells = F.array(*(_cell(F.col("digest"), t, size) for t in range(TABLES)))
-    placed = rows.select(*keys, "count", "digest", _check(F.col("digest")).alias("check"), F.explode(cells).alias("cell"))
-    return _combined(placed, *keys, "cell")
+def sketch(rows: DataFrame, *keys: str) -> DataFrame:
+    """Cells per ``keys`` from rows with a ``digest``, its signed ``count`` and
+    the ``size`` of each table."""
+    cells = F.array(*(_cell(F.col("digest"), t) for t in range(TABLES)))
+    placed = rows.select(*keys, "size", "count", "digest", _check(F.col("digest")).alias("check"), F.explode(cells).alias("cell"))
+    return _combined(placed, *keys, "size", "cell")
 
 
-def peel(cells: DataFrame, size: int, *keys: str) -> DataFrame:
-    """Differing digests recovered from subtracted ``cells``.
+def peel(cells: DataFrame, *keys: str) -> DataFrame:
+    """Recover the differing digests from subtracted ``cells``.
 
     Returns per ``keys`` the number of ``differing`` digests and of cells
     ``left``, which is 0 if all were recovered. Each step takes single digests
-    from one table, where each digest has one cell only.
+    from one table, where each digest has one cell only, and counts them in a
+    cell of their own.
     """
-    rows = cells.withColumn("found", F.lit(None).cast("int"))
-    fields = ("cell", "found", "count", "digest", "check")
+    fields = ("cell", "count", "digest", "check")
     entry = lambda *values: F.struct(*(v.cast("int").alias(f) for v, f in zip(values, fields, strict=True)))
-    digest, count, check, none = F.col("digest"), F.col("count"), F.col("check"), F.lit(None)
+    digest, count, check = F.col("digest"), F.col("count"), F.col("check")
+    rows = cells
     for step in range(PASSES * TABLES):
         table = step % TABLES
-        single = (F.col("found").isNull() & (F.abs("count") == 1) & (check == _check(digest))
-                  & (F.floor(F.col("cell") / size) == table))
-        rest = [entry(_cell(digest, t, size), none, -count, digest, check) for t in range(TABLES) if t != table]
-        recovered = entry(F.lit(-1), digest, count, F.lit(0), F.lit(0))
+        single = ((F.abs("count") == 1) & (check == _check(digest)) & (F.col("cell") >= F.col("size") * table)
+                  & (F.col("cell") < F.col("size") * (table + 1)))
+        rest = [entry(_cell(digest, t), -count, digest, check) for t in range(TABLES) if t != table]
+        recovered = entry(F.lit(-1), F.lit(1), F.lit(0), F.lit(0))
         kept = F.array(entry(*(F.col(f) for f in fields)))
-        rows = _combined(rows.select(*keys, F.explode(F.when(single, F.array(recovered, *rest)).otherwise(kept)).alias("e"))
-                         .select(*keys, "e.*"), *keys, "cell", "found")
-    return rows.groupBy(*keys).agg(F.count("found").alias("differing"), F.count_if(F.col("found").isNull()).alias("left"))
+        rows = _combined(rows.select(*keys, "size", F.explode(F.when(single, F.array(recovered, *rest)).otherwise(kept)).alias("e"))
+                         .select(*keys, "size", "e.*"), *keys, "size", "cell")
+    return rows.groupBy(*keys).agg(F.coalesce(F.sum(F.when(F.col("cell") < 0, F.col("count"))), F.lit(0)).alias("differing"),
+                                   F.count_if(F.col("cell") >= 0).alias("left"))
 
 
 def _previous(rows: DataFrame) -> DataFrame:
@@ -112,20 +116,21 @@ def _differences(versions: DataFrame) -> DataFrame:
     """The number of differing digests per ``key`` and ``pair``."""
     texts = versions.dropDuplicates(["key"])
     pair = lambda name: F.struct(F.lit(name).alias("pair"), F.col("own").alias("a"), F.col(name).alias("b"))
-    waiting = texts.select("key", F.explode(F.array(pair("edited"), pair("next"))).alias("p")).select("key", "p.*")
-    size, solved = CELLS, []
+    waiting = texts.select("key", F.explode(F.array(pair("edited"), pair("next"))).alias("p")).select(
+        "key", "p.*", F.lit(CELLS).alias("size"))
+    solved = []
     while True:
         sides = F.array(F.struct(F.lit(1).alias("count"), F.col("a").alias("side")),
                         F.struct(F.lit(-1).alias("count"), F.col("b").alias("side")))
-        rows = (waiting.select("key", "pair", F.explode(sides).alias("s"))
-                .select("key", "pair", "s.count", F.explode("s.side").alias("digest")))
-        result = staged_in_place(peel(sketch(rows, size, "key", "pair"), size, "key", "pair"), "key", "differences")
+        rows = (waiting.select("key", "pair", "size", F.explode(sides).alias("s"))
+                .select("key", "pair", "size", "s.count", F.explode("s.side").alias("digest")))
+        result = staged_in_place(peel(sketch(rows, "key", "pair"), "key", "pair"), "key", "differences")
         solved.append(result.where("left = 0").select("key", "pair", "differing"))
         failed = result.where("left > 0").select("key", "pair")
         if failed.isEmpty():
             break
-        waiting = waiting.join(failed, ["key", "pair"], "left_semi")
-        size *= RETRY_FACTOR
+        larger = F.greatest(F.col("size") * RETRY_FACTOR, 2 * (F.size("a") + F.size("b")))
+        waiting = waiting.join(failed, ["key", "pair"], "left_semi").withColumn("size", larger)
     found = solved[0]
     for more in solved[1:]:
         found = found.union(more)
@@ -136,11 +141,11 @@ def _written(versions: DataFrame) -> DataFrame:
     """Both fingerprints of every text as strings of their cells."""
     sides = F.array(*(F.struct(F.lit(name).alias("version"), F.col(name).alias("side")) for name in ("own", "edited")))
     rows = (versions.dropDuplicates(["key"]).select("key", F.explode(sides).alias("s"))
-            .select("key", "s.version", F.lit(1).alias("count"), F.explode("s.side").alias("digest")))
+            .select("key", "s.version", F.lit(CELLS).alias("size"), F.lit(1).alias("count"), F.explode("s.side").alias("digest")))
     text = F.format_string("%d:%d:%08x%08x", "cell", "count", "digest", "check")
     cells = lambda name: F.concat_ws(" ", F.transform(F.array_sort(F.collect_list(F.when(
         F.col("version") == name, F.struct("cell", text.alias("text"))))), lambda c: c["text"]))
-    return sketch(rows, CELLS, "key", "version").groupBy("key").agg(
+    return sketch(rows, "key", "version").groupBy("key").agg(
         cells("own").alias("fingerprint"), cells("edited").alias("edited_fingerprint"))
 
 
