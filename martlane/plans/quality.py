@@ -89,7 +89,7 @@ def validate_stock_feeds(apl_raw: DataFrame, kftd_raw: DataFrame, distributors:
                                     if feed.suffix_length else F.col(feed.item))
         found = names_contained(raw.select(F.col(feed.branch).alias("_br")), "_br", distributors,
                                 "Distributor")
-        mapped = (mapped.join(found.select("_br", F.col("match").alias("_dist")),
+        mapped = (mapped.join(checked_broadcast(found.select("_br", F.col("match").alias("_dist"))),
                               F.col(feed.branch) == F.col("_br"), "left")
                   .join(checked_broadcast(products), fold(F.col("_sub")) == F.col("_sp_key"), "left"))
         overlong = None

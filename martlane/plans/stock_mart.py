@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlane.functions.text import fold, formatted_key, strip_suffix
 from martlane.operators.keys import content_order, number_rows, require_unique_key
-from martlane.operators.lookups import first_match_table, names_contained, update_from_lookup
+from martlane.operators.lookups import checked_broadcast, first_match_table, names_contained, update_from_lookup
 from martlane.plans.sales_mart import failed_text_column
 from martlane.sources.feeds import APL_STOCK, KFTD_STOCK, StockFeed, check_columns
 from martlane.sources.tables import Scratch, publish_table, stage
@@ -78,7 +78,7 @@ def stock_rows_flagged(apl_raw: DataFrame, kftd_raw: DataFrame, distributors: Da
              for raw, feed in ((apl_raw, APL_STOCK), (kftd_raw, KFTD_STOCK))]
     stacked = parts[0].unionByName(parts[1])
     by_branch = distributor_by_branch(stacked, distributors)
-    with_dist = (stacked.join(by_branch, F.col("Branch") == F.col("_branch"), "left")
+    with_dist = (stacked.join(checked_broadcast(by_branch), F.col("Branch") == F.col("_branch"), "left")
                  .withColumn("Distributor", F.col("_distributor"))
                  .drop("_branch", "_distributor"))
     products = first_match_table(sub_products, "Sub_Product", "Product", "_sp_key", "_product")
