@@ -160,9 +160,9 @@ def late_arrival_stream(spark: SparkSession, apl_pattern: str, kftd_pattern: str
     """Report sales lines that arrive more than ``threshold_days`` older than
     the newest line that arrived before them in the same feed.
 
-    Arrival order is the order of lines within a landed file; files of one
-    micro-batch count as arriving together, after all earlier batches. The
-    newest date seen per feed is kept in a small state folder (one row per
+    Files arrive by modification time, then by path, and their lines in file
+    order, so the report does not depend on which files share a micro-batch.
+    The newest date seen per feed is kept in a small state folder (one row per
     feed and batch). Within a file, a running maximum over the lines before
     each line (a window per file, so never larger than one landed file)
     gives the newest date seen so far. Late lines are written per batch and
@@ -174,6 +174,7 @@ def late_arrival_stream(spark: SparkSession, apl_pattern: str, kftd_pattern: str
         s = read_feed_stream(spark, pattern, feed)
         parts.append(s.select(F.lit(feed.distributor).alias("distributor"),
                               F.col("_metadata.file_path").alias("file_path"),
+                              F.col("_metadata.file_modification_time").alias("_landed"),
                               F.col("_metadata.row_index").alias("line_in_file"),
                               F.col(feed.date).alias("transaction_date"),
                               F.col(feed.time).alias("transaction_time"),
@@ -195,11 +196,18 @@ def late_arrival_stream(spark: SparkSession, apl_pattern: str, kftd_pattern: str
             earlier = session.createDataFrame([], "distributor string, _earlier date")
         before = (Window.partitionBy("distributor", "file_path").orderBy("line_in_file")
                   .rowsBetween(Window.unboundedPreceding, -1))
-        seen = (batch.join(F.broadcast(earlier), "distributor", "left")
+        # One row per landed file of the batch, with the newest date of the files before it.
+        files_before = (Window.partitionBy("distributor").orderBy("_landed", "file_path")
+                        .rowsBetween(Window.unboundedPreceding, -1))
+        files = (batch.groupBy("distributor", "file_path", "_landed").agg(F.max("transaction_date").alias("_newest"))
+                 .withColumn("_files", F.max("_newest").over(files_before))
+                 .select("distributor", "file_path", "_files"))
+        seen = (batch.drop("_landed").join(F.broadcast(earlier), "distributor", "left")
+                .join(files, ["distributor", "file_path"])
                 .withColumn("newest_seen", F.greatest(F.max("transaction_date").over(before),
-                                                      F.col("_earlier"))))
+                                                      F.col("_files"), F.col("_earlier"))))
         late = (seen.withColumn("days_late", F.datediff("newest_seen", "transaction_date"))
-                .where(F.col("days_late") > threshold_days).drop("_earlier"))
+                .where(F.col("days_late") > threshold_days).drop("_earlier", "_files"))
         late.write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}")
         (batch.groupBy("distributor").agg(F.max("transaction_date").alias("newest"))
          .withColumn("seen_in_batch", F.lit(batch_id).cast("long"))
