@@ -28,11 +28,11 @@ TOTAL_SHARE = 1.5
 MOST_PASSES = 2
 _ROUNDS = 24
 _WORD = r"[^\x20\x09-\x0D]+"
-_ALL_BEFORE = Window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _before(column: str, window) -> Column:
-    return F.coalesce(F.sum(column).over(window), F.lit(0))
+    """The sum of ``column`` over the earlier rows of ``window``."""
+    return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -62,7 +62,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
                .withColumn("weight", F.get(F.array(*map(F.lit, weights)), F.col("source_no") % len(weights))))
     limit = MOST_PASSES * F.col("source_size")
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = _ALL_BEFORE.orderBy("full_at", "source_no")
+    earlier = Window.orderBy("full_at", "source_no")
     level = (TOTAL_SHARE * F.sum("source_size").over(everything)
              - MOST_PASSES * _before("source_size", earlier)) / (
         F.sum("weight").over(everything) - _before("weight", earlier))
@@ -79,8 +79,8 @@ def _place_documents(rows: DataFrame, sources: DataFrame) -> DataFrame:
     parts = staged(rows.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of")
                    .repartitionByRange("source_no", "doc_id", "row").withColumn("part", F.spark_partition_id()), "mix")
     bases = parts.groupBy("source_no", "part").agg(F.sum("size").alias("words")).select(
-        "source_no", "part", _before("words", _ALL_BEFORE.partitionBy("source_no").orderBy("part")).alias("base"))
-    inside = _ALL_BEFORE.partitionBy("source_no", "part").orderBy("doc_id", "row")
+        "source_no", "part", _before("words", Window.partitionBy("source_no").orderBy("part")).alias("base"))
+    inside = Window.partitionBy("source_no", "part").orderBy("doc_id", "row")
     return (parts.withColumn("inside", _before("size", inside)).join(bases, ["source_no", "part"])
             .withColumn("first", F.col("base") + F.col("inside")).drop("inside", "base", "part"))
 
@@ -93,14 +93,14 @@ def draw_blocks(sources: DataFrame, seed: int = 0) -> DataFrame:
         "quota", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"))
     slots = quotas.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()[0]
     share = TICKETS / F.lit(max(1, slots))
-    first = _before("quota", _ALL_BEFORE.orderBy("source_no"))
+    first = _before("quota", Window.orderBy("source_no"))
     tickets = (quotas.withColumn("low", F.ceil(first * share)).withColumn("high", F.ceil(
         (first + F.col("quota")) * share) - 1).where("high >= low")
         .select("source_no", F.explode(F.sequence("low", "high")).alias("ticket")))
     drawn = (spark.range(slots).select(F.floor(F.col("id") / SHARD_SLOTS).alias("shard"),
                                        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(TICKETS)).alias("ticket"))
              .join(tickets, "ticket").groupBy("shard", "source_no").count())
-    by_shard = drawn.withColumn("from", _before("count", _ALL_BEFORE.partitionBy("source_no").orderBy("shard")))
+    by_shard = drawn.withColumn("from", _before("count", Window.partitionBy("source_no").orderBy("shard")))
     totals = drawn.groupBy("source_no").agg(F.sum("count").alias("from"))
     closing = (quotas.select("source_no", "quota").join(totals, "source_no", "left")
                .select(F.lit(-(-slots // SHARD_SLOTS)).cast("long").alias("shard"), "source_no",
