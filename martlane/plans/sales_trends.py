@@ -26,15 +26,15 @@ def abc_classification(sales: DataFrame, a: float = 0.8, b: float = 0.95) -> Dat
     """Sub-products in classes A, B and C by cumulative share of net sales.
 
     The running total runs over one row per sub-product (a fixed catalogue),
-    largest first, ties by label.
+    largest first, ties by label. Where all net sales add up to 0 there are no
+    shares, and every sub-product is in class C.
     """
     per = group_folded(sales.where(F.col("Sub_Product").isNotNull()),
                        [("Sub_Product", "sub_product")], [sum_or_zero("Net_Sales").alias("net_sales")])
     order = [F.col("net_sales").desc(), F.col("sub_product").asc()]
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = per.select(F.sum("net_sales")).scalar()
-    out = per.withColumn("cum_share", F.sum("net_sales").over(running).cast("double")
-                         / total.cast("double"))
+    out = per.withColumn("cum_share", ratio(F.sum("net_sales").over(running), total))
     cls = (F.when(F.col("cum_share") <= a, "A").when(F.col("cum_share") <= b, "B").otherwise("C"))
     return out.withColumn("class", cls).orderBy(*order)
 
