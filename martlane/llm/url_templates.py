@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlane.llm.staging import staged
+
 # Path levels with a node of their own; deeper segments are one wildcard.
 DEPTH = 3
 # A segment keeps its name if at least this share of the node's urls has it.
@@ -51,10 +53,11 @@ def _with_templates(urls: DataFrame) -> DataFrame:
     urls = urls.withColumn("segments", F.split(F.ltrim("path", F.lit("/")), "/")).withColumn("template", F.lit(""))
     for level in range(DEPTH):
         urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        node = Window.partitionBy("host", "template")
-        named = (urls.where("segment is not null").groupBy("host", "template", "segment").count()
-                 .withColumn("share", F.col("count") / F.sum("count").over(node))
-                 .where((F.col("share") >= NAMED_SHARE) & (F.col("count") > 1))
+        segments = staged(urls.where("segment is not null").groupBy("host", "template", "segment").count(), "segments")
+        # A join and not a window, as one node can have any number of segments.
+        nodes = segments.groupBy("host", "template").agg(F.sum("count").alias("urls"))
+        named = (segments.where("count > 1").join(nodes, ["host", "template"])
+                 .where(F.col("count") >= NAMED_SHARE * F.col("urls"))
                  .select("host", "template", "segment", F.col("segment").alias("name")))
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(
             F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
@@ -69,9 +72,9 @@ def _branch_purity(urls: DataFrame) -> DataFrame:
     counts = urls.groupBy("host", "template").agg(
         F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
     everywhere = counts.groupBy("template").agg(F.sum("labelled").alias("t_labelled"), F.sum("blocked").alias("t_blocked"))
-    total = counts.agg(((F.coalesce(F.sum("blocked"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2)).alias("base"))
-    wider = everywhere.crossJoin(F.broadcast(total)).select(  # one row of totals
-        "template", ((F.col("t_blocked") + SMOOTHING * F.col("base")) / (F.col("t_labelled") + SMOOTHING)).alias("wider"))
+    base = counts.agg((F.coalesce(F.sum("blocked"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2)).scalar()
+    wider = everywhere.select(
+        "template", ((F.col("t_blocked") + SMOOTHING * base) / (F.col("t_labelled") + SMOOTHING)).alias("wider"))
     host = Window.partitionBy("host")
     rate = (F.sum("blocked").over(host) + 1) / (F.sum("labelled").over(host) + 2)
     distance = F.abs(F.col("blocked") - F.col("labelled") * F.col("rate"))
@@ -99,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     host, path = url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumns({"rule": _decision(rules, lambda r: r[1] + r[2]), "fixed": _decision(rules, lambda r: r[0])})
-    urls = _with_templates(urls.withColumn("blocked", (F.col("fixed") == "block").cast("int")))
+    urls = staged(_with_templates(urls.withColumn("blocked", (F.col("fixed") == "block").cast("int"))), "templates")
     judged = urls.join(_branch_purity(urls), ["host", "template"])
     learnt = F.when(F.col("purity") >= BLOCK_PURITY, F.lit("block")).otherwise(F.lit("allow"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("fixed", learnt).alias("verdict"),
