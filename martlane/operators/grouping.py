@@ -39,9 +39,7 @@ def group_folded(df: DataFrame, folded: Sequence[tuple[str, str]],
     labels = [F.min(F.col(f"`{src}`")).alias(label) for src, label in folded]
     out = df.groupBy(*keys, *[F.col(f"`{c}`") for c in exact]).agg(*labels, *aggs)
     if exact or len(folded) > 1:
-        out = out.withColumns({
-            label: F.min(F.col(label)).over(Window.partitionBy(F.col(key_name(label))))
-            for _, label in folded})
+        out = one_label_per_group(out, {label: key_name(label) for _, label in folded})
     cols = [label for _, label in folded] + list(exact)
     cols += [c for c in out.columns if c not in cols and not c.startswith("_key_")]
     if keep_keys:
@@ -49,6 +47,16 @@ def group_folded(df: DataFrame, folded: Sequence[tuple[str, str]],
     return out.select(*cols)
 
 
+def one_label_per_group(df: DataFrame, key_of: dict[str, str]) -> DataFrame:
+    """Give every row the smallest label that its folded key has in ``df``.
+
+    ``key_of`` maps label columns to their fold keys. All rows of one key meet
+    in one task, so ``df`` must be aggregated to few rows per key.
+    """
+    return df.withColumns({label: F.min(F.col(label)).over(Window.partitionBy(F.col(key)))
+                           for label, key in key_of.items()})
+
+
 def sum_or_null(column: str) -> Column:
     """Sum of non-null values; null when every value is null."""
     return F.sum(F.col(f"`{column}`"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martlane.functions.arithmetic import percent_of, ratio
 from martlane.functions.text import fold
 from martlane.functions.timeparts import month_start, week_start
-from martlane.operators.grouping import group_folded, sum_or_zero
+from martlane.operators.grouping import group_folded, one_label_per_group, sum_or_zero
 from martlane.operators.ranking import nearest_rank_percentiles, top_k_per_group
 from martlane.plans.metrics import lead_time_mean
 
@@ -123,6 +123,7 @@ def net_sales_rollup(sales: DataFrame) -> DataFrame:
                             fold(F.col("Product")).alias("_p"))
               .agg(F.min("Branch").alias("_bl"), F.min("Product").alias("_pl"),
                    F.count(F.lit(1)).alias("_lines"), F.sum("Net_Sales").alias("_ns")))
+    finest = one_label_per_group(finest, {"_bl": "_b", "_pl": "_p"})
     rolled = (finest.rollup("Distributor", "_b", "_p")
               .agg(F.min("_bl").alias("branch"), F.min("_pl").alias("product"),
                    F.sum("_lines").alias("lines"), F.sum("_ns").alias("net_sales"),

@@ -10,7 +10,8 @@ WITH rows AS (
     FROM rows r JOIN latest l ON r.b = l.b AND r.Date_Updated = l.snapshot_date
     WHERE r.Exp_date IS NOT NULL
 )
-SELECT min(Branch) AS branch, min(Sub_Product) AS sub_product,
+SELECT min(min(Branch)) OVER (PARTITION BY b) AS branch,
+       min(min(Sub_Product)) OVER (PARTITION BY lower(rtrim(Sub_Product, ' '))) AS sub_product,
        CAST(coalesce(sum(Available_stock_qty) FILTER (WHERE days_left < 0), 0) AS BIGINT) AS expired_units,
        CAST(coalesce(sum(Available_stock_value) FILTER (WHERE days_left < 0), 0) AS BIGINT) AS expired_value,
        CAST(coalesce(sum(Available_stock_qty) FILTER (WHERE days_left >= 0), 0) AS BIGINT) AS near_units,

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from martlane.functions.arithmetic import ratio, truncated_mean
 from martlane.functions.text import fold
 from martlane.functions.timeparts import month_start
-from martlane.operators.grouping import group_folded
+from martlane.operators.grouping import group_folded, one_label_per_group
+
+
+_LABELS = {"branch": "_key_branch", "sub_product": "_key_sub_product"}
 
 
 def latest_snapshot_rows(stock: DataFrame) -> DataFrame:
@@ -35,6 +38,7 @@ def current_stock_by_branch(stock: DataFrame, keep_keys: bool = False) -> DataFr
            .agg(F.min("Branch").alias("branch"), F.min("Sub_Product").alias("sub_product"),
                 F.sum("Available_stock_qty").alias("stock_units"),
                 F.sum("Available_stock_value").alias("stock_value")))
+    per = one_label_per_group(per, _LABELS)
     cols = ["branch", "sub_product", "snapshot_date", "stock_units", "stock_value"]
     if keep_keys:
         cols += ["_key_branch", "_key_sub_product"]
@@ -51,14 +55,14 @@ def near_expiry_stock(stock: DataFrame, days: int = 90) -> DataFrame:
     expired = F.col("_left") < 0
     near = F.col("_left") >= 0
     zero = F.lit(0).cast("long")
-    return (rows.groupBy("_key_branch", "_key_sub_product")
-            .agg(F.min("Branch").alias("branch"), F.min("Sub_Product").alias("sub_product"),
-                 F.coalesce(F.sum(F.when(expired, F.col("Available_stock_qty"))), zero).alias("expired_units"),
-                 F.coalesce(F.sum(F.when(expired, F.col("Available_stock_value"))), zero).alias("expired_value"),
-                 F.coalesce(F.sum(F.when(near, F.col("Available_stock_qty"))), zero).alias("near_units"),
-                 F.coalesce(F.sum(F.when(near, F.col("Available_stock_value"))), zero).alias("near_value"),
-                 F.min("Exp_date").alias("earliest_expiry"))
-            .drop("_key_branch", "_key_sub_product"))
+    per = (rows.groupBy("_key_branch", "_key_sub_product")
+           .agg(F.min("Branch").alias("branch"), F.min("Sub_Product").alias("sub_product"),
+                F.coalesce(F.sum(F.when(expired, F.col("Available_stock_qty"))), zero).alias("expired_units"),
+                F.coalesce(F.sum(F.when(expired, F.col("Available_stock_value"))), zero).alias("expired_value"),
+                F.coalesce(F.sum(F.when(near, F.col("Available_stock_qty"))), zero).alias("near_units"),
+                F.coalesce(F.sum(F.when(near, F.col("Available_stock_value"))), zero).alias("near_value"),
+                F.min("Exp_date").alias("earliest_expiry")))
+    return one_label_per_group(per, _LABELS).drop("_key_branch", "_key_sub_product")
 
 
 def expiry_bucket(days_left) -> F.Column:
