@@ -4,11 +4,15 @@ Fixed patterns find assigned passwords and keys, access key ids and long
 hexadecimal strings. Two first-order Markov models of characters, one of random
 strings and one of ordinary identifiers, then judge every other long string: it
 counts as a secret when the log-likelihood ratio of the two models is high.
+Both models know strings of every usual alphabet and style from the start, so
+what a corpus happens to hold does not decide which secrets are found.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from math import log
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,41 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 # Least log-likelihood ratio, in all and per character, of a random string.
 TOTAL_EVIDENCE = 12.0
 MEAN_EVIDENCE = 0.5
+# Random strings are written in these: hexadecimal, base32, letters of one case
+# with digits, base62, and base64 in both forms.
+ALPHABETS = (
+    digits + "abcdef", digits + "ABCDEF", ascii_lowercase + "234567", ascii_uppercase + "234567",
+    ascii_lowercase + digits, ascii_uppercase + digits, ascii_letters + digits,
+    ascii_letters + digits + "+/", ascii_letters + digits + "-_",
+)
+# Identifiers, paths and constants are made of words like these and of numbers.
+WORDS = """
+access account action active address admin agent alert application archive array attribute author backup
+balance batch binary block branch browser buffer build button cache calendar callback category channel
+character check class client cluster code collection column command comment common component config connection
+console constant container content context control cookie count country create currency current customer data
+database date default delete description design destination detail device dictionary directory display
+document domain download driver dynamic editor element email employee enable endpoint engine error event
+example exception execute export extension external factory feature field file filter folder format framework
+function gateway generator global group handler header height history home identifier image import index
+information initialize input instance interface internal invoice item java job keyboard label language layout
+length level library license limit link list listener local location logger login machine manager memory menu
+message method metric mobile model module monitor multiple name network node notification number object
+operation option order organization output package page parameter parent parser partition path pattern payment
+permission platform plugin policy position previous private process product profile project property protocol
+provider public query queue random record reference region register release remote report repository request
+require resource response result return role route rule runtime sample schedule schema screen script search
+section security select sequence server service session setting shared simple size source specification stack
+standard start state static status storage stream string structure style subscription summary support switch
+system table target task template test text theme thread time title token total transaction transfer transport
+type unique update upload user utility validation value variable vector version video view warehouse warning
+width window worker workflow write zone
+""".split()
+NUMBERS = 2100
+# Share of each model that is spread evenly over all characters. It bounds what
+# one unusual pair of characters can say.
+EVEN_SHARE = 0.05
+_PRINTABLE = 95
 _CODES = 128
 
 
@@ -65,23 +104,57 @@ def _transitions(samples: DataFrame) -> DataFrame:
                                  F.count_if(~F.col("random")).alias("ordinary")))
 
 
+def _random_pairs() -> Counter:
+    """How often characters follow each other in random strings, each alphabet
+    counting as one."""
+    pairs = Counter()
+    for alphabet in ALPHABETS:
+        for a in alphabet:
+            for b in alphabet:
+                pairs[ord(a) * _CODES + ord(b)] += 1 / len(alphabet) ** 2
+    return pairs
+
+
+def _ordinary_pairs() -> Counter:
+    """How often characters follow each other in identifiers: words and numbers
+    in every case, joined by a sign or a capital, and lines of one character."""
+    pairs = Counter()
+    for word in (*WORDS, *map(str, range(NUMBERS))):
+        for styled in {word, word.upper(), word.capitalize()}:
+            for sign in "_-/":
+                joined = sign + styled + sign
+                pairs.update(ord(a) * _CODES + ord(b) for a, b in zip(joined, joined[1:], strict=False))
+            if styled[-1].islower():
+                pairs.update(ord(styled[-1]) * _CODES + ord(capital) for capital in ascii_uppercase)
+    for code in map(ord, ascii_letters + digits + "+/_=-"):
+        pairs[code * _CODES + code] += 1 + sum(pairs[code * _CODES + other] for other in range(_CODES)) // 10
+    return pairs
+
+
+def _log_shares(pairs: Counter) -> list[float]:
+    """Log-probability of each pair's second character after its first."""
+    totals = Counter()
+    for pair, count in pairs.items():
+        totals[pair // _CODES] += count
+    even = 1 / _PRINTABLE
+    return [log((1 - EVEN_SHARE) * (pairs[pair] / totals[pair // _CODES] if totals[pair // _CODES] else even)
+                + EVEN_SHARE * even) for pair in range(_CODES * _CODES)]
+
+
 def fit_ratio(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, first code times 128 plus
-    second, from ``samples`` (``value``, ``random``). At most 16,384 counts
-    reach the driver."""
-    counts = {r.pair: (r.random, r.ordinary) for r in _transitions(samples).collect()}
-    printable = 95
-    totals = {}
-    for pair, both in counts.items():
-        old = totals.get(pair // _CODES, (0, 0))
-        totals[pair // _CODES] = (old[0] + both[0], old[1] + both[1])
-    logs = []
-    for pair in range(_CODES * _CODES):
-        random, ordinary = counts.get(pair, (0, 0))
-        all_random, all_ordinary = totals.get(pair // _CODES, (0, 0))
-        logs.append(((random + 0.5) / (all_random + 0.5 * printable),
-                     (ordinary + 0.5) / (all_ordinary + 0.5 * printable)))
-    return [float(log(a) - log(b)) for a, b in logs]
+    second. The corpus's ``samples`` (``value``, ``random``) add to what the
+    models know: random ones count as one more alphabet, ordinary ones only
+    where they do not look random already, as they may hold unknown secrets.
+    At most 16,384 counts reach the driver."""
+    random, ordinary = _random_pairs(), _ordinary_pairs()
+    known = [a - b for a, b in zip(_log_shares(random), _log_shares(ordinary), strict=True)]
+    rows = _transitions(samples.where(F.col("random") | ~_looks_random(F.col("value"), known))).collect()
+    hits = sum(r.random for r in rows)
+    for r in rows:
+        random[r.pair] += r.random / max(1, hits)
+        ordinary[r.pair] += r.ordinary
+    return [a - b for a, b in zip(_log_shares(random), _log_shares(ordinary), strict=True)]
 
 
 def _evidence(value: Column, ratio: list[float]) -> Column:
@@ -92,6 +165,11 @@ def _evidence(value: Column, ratio: list[float]) -> Column:
         s["last"] >= 0, F.get(table, s["last"] * _CODES + c)).otherwise(0.0)).alias("sum")), lambda s: s["sum"])
 
 
+def _looks_random(value: Column, ratio: list[float]) -> Column:
+    evidence = _evidence(value, ratio)
+    return (evidence >= TOTAL_EVIDENCE) & (evidence >= MEAN_EVIDENCE * F.length(value))
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -103,7 +181,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Spans read ``kind:start:end`` in code points, end exclusive, ordered by
     start. Columns: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``;
     ``base_spans`` of the fixed patterns; ``spans``, which adds those of kind
-    ``random``. The models are trained on the corpus's own strings: those that
+    ``random``. The models also learn from the corpus's own strings: those that
     the patterns find are labelled random, all other long ones ordinary. Null
     and empty texts have no spans. Repeated rows are searched alike, an empty
     table gives no rows, and further columns are ignored.
@@ -119,11 +197,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     samples = found.select(F.explode("base.value").alias("value"), F.lit(True).alias("random")).union(
         found.select(F.explode("others.value").alias("value"), F.lit(False).alias("random")))
     ratio = fit_ratio(samples)
-
-    def is_random(span):
-        evidence = _evidence(span["value"], ratio)
-        return (evidence >= TOTAL_EVIDENCE) & (evidence >= MEAN_EVIDENCE * F.length(span["value"]))
-
+    is_random = lambda span: _looks_random(span["value"], ratio)
     number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind, *_ in PATTERNS),
                         _joined(F.col("base")).alias("base_spans"),

@@ -5,7 +5,9 @@ All texts here are made up for the tests, secrets included.
 
 import hashlib
 import os
+import random
 import re
+import string
 import zlib
 from itertools import combinations
 
@@ -111,6 +113,26 @@ def test_secrets(spark, none):
     assert find_secrets(none).count() == 0
 
 
+def test_secrets_of_every_alphabet(spark):
+    """Random strings, made up here, are found in each alphabet; names are not."""
+    draw = random.Random(3)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = {"HEX": digits + "ABCDEF", "base32": upper + "234567", "lower": lower + digits, "upper": upper + digits,
+                 "base62": lower + upper + digits, "base64": lower + upper + digits + "+/", "url": lower + upper + digits + "-_"}
+    rows = [(name, "see " + "".join(draw.choices(letters, k=length)) + " there")
+            for name, letters in alphabets.items() for length in (24, 40) for _ in range(100)]
+    names = ["HTTP_CONNECTION_TIMEOUT_SECONDS", "getElementsByClassName", "org/apache/spark/sql/functions", "-" * 40,
+             "internationalization", "Donaudampfschifffahrtsgesellschaft", "anticonstitutionnellement", "2023-06-30-12-00-00",
+             "AbstractSingletonProxyFactoryBean", "wp-content/uploads/2019/11/header", "1234567890123456", "A" * 30]
+    rows += [("name", f"see {name} there") for name in names]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {name: [] for name in [*alphabets, "name"]}
+    for r in find_secrets(docs).collect():
+        found[rows[r.doc_id][0]].append("random:4:" in r.spans)
+    assert not any(found.pop("name"))
+    assert {name: np.mean(hits) for name, hits in found.items() if np.mean(hits) < 0.97} == {}
+
+
 def test_versions(docs, none):
     rows = {r.doc_id: r for r in compare_versions(docs).collect()}
     for i, text in enumerate(TEXTS):
