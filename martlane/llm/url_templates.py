@@ -1,11 +1,11 @@
 """URL verdicts from rules and a tree of path templates.
 
 Fixed rules decide the urls they fit. For all others, each host's paths form a
-tree of templates: a segment that few of a node's urls share becomes a
+tree of templates: a segment that does not recur in its node becomes a
 wildcard, and branches whose labelled urls are blocked about as often as the
 host's as a whole are merged. A branch is rejected by its purity, the share of
 blocked urls among the labelled ones, smoothed towards the purity of the same
-template on all hosts.
+template on all hosts, and that towards the templates above it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from martlane.llm.staging import staged
 
 # Path levels with a node of their own; deeper segments are one wildcard.
 DEPTH = 3
-# A segment keeps its name if at least this share of the node's urls has it.
+# A segment recurs if this many of its node's urls have it. Two are enough where
+# the node's segments have as many on average, or where two are this share of it.
+RECURRING = 5
 NAMED_SHARE = 0.05
 # Standard errors by which a branch may differ from its host and be merged.
 SIMILAR = 2.0
@@ -55,9 +57,10 @@ def _with_templates(urls: DataFrame) -> DataFrame:
         urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
         segments = staged(urls.where("segment is not null").groupBy("host", "template", "segment").count(), "segments")
         # A join and not a window, as one node can have any number of segments.
-        nodes = segments.groupBy("host", "template").agg(F.sum("count").alias("urls"))
-        named = (segments.where("count > 1").join(nodes, ["host", "template"])
-                 .where(F.col("count") >= NAMED_SHARE * F.col("urls"))
+        nodes = segments.groupBy("host", "template").agg(F.sum("count").alias("urls"), F.count("*").alias("values"))
+        recurs = (F.col("count") >= F.least(F.lit(RECURRING), NAMED_SHARE * F.col("urls"))) | (
+            F.col("urls") >= RECURRING * F.col("values"))
+        named = (segments.where("count > 1").join(nodes, ["host", "template"]).where(recurs)
                  .select("host", "template", "segment", F.col("segment").alias("name")))
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(
             F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
@@ -67,14 +70,27 @@ def _with_templates(urls: DataFrame) -> DataFrame:
     return urls.withColumn("template", F.concat("template", deeper)).drop("segments")
 
 
+def _wider_purity(counts: DataFrame, base: float) -> DataFrame:
+    """Purity of each template on all hosts. From the root down, each level is
+    smoothed towards the one above it, so a rare template takes after its section."""
+    parts = F.split("template", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(
+        n.alias("level"), F.array_join(F.slice(parts, 1, n), "/").alias("above")))
+    levels = (counts.groupBy("template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+              .select("template", "labelled", "blocked", F.explode(above).alias("l")).select("*", "l.*").drop("l"))
+    sums = levels.groupBy("above").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    path = F.sort_array(F.collect_list(F.struct("level", "labelled", "blocked")))
+    return levels.select("template", "level", "above").join(sums, "above").groupBy("template").agg(path.alias("path")).select(
+        "template", F.aggregate("path", F.lit(float(base)), lambda purity, level: (
+            level["blocked"] + SMOOTHING * purity) / (level["labelled"] + SMOOTHING)).alias("wider"))
+
+
 def _branch_purity(urls: DataFrame) -> DataFrame:
     """Smoothed purity of every host's templates, similar branches merged."""
     counts = urls.groupBy("host", "template").agg(
         F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
-    everywhere = counts.groupBy("template").agg(F.sum("labelled").alias("t_labelled"), F.sum("blocked").alias("t_blocked"))
-    base = counts.agg((F.coalesce(F.sum("blocked"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2)).scalar()
-    wider = everywhere.select(
-        "template", ((F.col("t_blocked") + SMOOTHING * base) / (F.col("t_labelled") + SMOOTHING)).alias("wider"))
+    total = counts.agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).first()
+    wider = _wider_purity(counts, ((total.blocked or 0) + 1) / ((total.labelled or 0) + 2))
     host = Window.partitionBy("host")
     rate = (F.sum("blocked").over(host) + 1) / (F.sum("labelled").over(host) + 2)
     distance = F.abs(F.col("blocked") - F.col("labelled") * F.col("rate"))

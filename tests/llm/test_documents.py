@@ -158,6 +158,16 @@ def test_urls(spark):
     assert [r.verdict for r in rows[2:4]] == ["block", "allow"]
 
 
+def test_urls_of_small_sections(spark):
+    """A section counts by its own urls, however many others its host has."""
+    rules = [("allow", "org", "/"), ("block", "org", "/es/")]
+    urls = [f"http://x.org/{part}/{i}" for part in ("es", "en", "fr") for i in range(40)]
+    urls += [f"http://big.net/{part}/{i}" for part in ["es", *(f"s{n}" for n in range(40))] for i in range(10)]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("host = 'big.net'")
+    assert {(r.template, r.verdict) for r in rows.collect()} == {
+        ("/es/*", "block"), *((f"/s{n}/*", "allow") for n in range(40))}
+
+
 def test_classifiers_on_held_out_texts(spark, none):
     rows = [(i, f"some usual text {i % 7} about topic {i % 11} and place {i % 13} " * 3
              + ("dreadful nonsense! " * 3 if i % 2 else "pleasant report. " * 3)) for i in range(400)]
