@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.llm.staging import staged
 
-# Path levels with a node of their own; deeper segments are one wildcard.
-DEPTH = 3
 # A segment recurs if this many of its node's urls have it. Two are enough where
 # the node's segments have as many on average, or where two are this share of it.
 RECURRING = 5
@@ -51,23 +50,30 @@ def _decision(rules: Sequence[Rule], value) -> Column:
 
 
 def _with_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template``, the url's branch, level by level."""
+    """Add ``template``, the url's branch, level by level. A node's urls stay
+    apart from all others, so once each node has a single url no segment can recur."""
     urls = urls.withColumn("segments", F.split(F.ltrim("path", F.lit("/")), "/")).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        segments = staged(urls.where("segment is not null").groupBy("host", "template", "segment").count(), "segments")
+    ended, level = [], 0
+    while True:
+        urls = staged(urls, "urls")
+        ended.append(urls.where(F.size("segments") <= level))
+        urls = urls.where(F.size("segments") > level).withColumn("segment", F.get("segments", F.lit(level)))
+        segments = staged(urls.groupBy("host", "template", "segment").count(), "segments")
         # A join and not a window, as one node can have any number of segments.
         nodes = segments.groupBy("host", "template").agg(F.sum("count").alias("urls"), F.count("*").alias("values"))
+        if nodes.where("urls > 1").isEmpty():
+            break
         recurs = (F.col("count") >= F.least(F.lit(RECURRING), NAMED_SHARE * F.col("urls"))) | (
             F.col("urls") >= RECURRING * F.col("values"))
         named = (segments.where("count > 1").join(nodes, ["host", "template"]).where(recurs)
                  .select("host", "template", "segment", F.col("segment").alias("name")))
-        step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(
-            F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
         urls = (urls.join(named, ["host", "template", "segment"], "left")
-                .withColumn("template", F.concat("template", step)).drop("name", "segment"))
-    deeper = F.when(F.size("segments") > DEPTH, F.lit("/**")).otherwise(F.lit(""))
-    return urls.withColumn("template", F.concat("template", deeper)).drop("segments")
+                .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))
+                .drop("name", "segment"))
+        level += 1
+    rest = F.repeat(F.lit("/*"), F.size("segments") - level)
+    ended.append(urls.withColumn("template", F.concat("template", rest)).drop("segment"))
+    return reduce(DataFrame.unionByName, ended).drop("segments")
 
 
 def _wider_purity(counts: DataFrame, base: float) -> DataFrame:

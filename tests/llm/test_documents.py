@@ -168,6 +168,14 @@ def test_urls_of_small_sections(spark):
         ("/es/*", "block"), *((f"/s{n}/*", "allow") for n in range(40))}
 
 
+def test_urls_that_part_at_a_deep_level(spark):
+    rules = [("allow", "org", "/"), ("block", "org", "/a/b/c/d/bad/")]
+    urls = [f"http://{host}/a/b/c/d/{part}/{i}" for host in ("x.org", "y.net") for part in ("bad", "good", "fine") for i in range(20)]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("host = 'y.net'")
+    assert {(r.template, r.verdict) for r in rows.collect()} == {
+        ("/a/b/c/d/bad/*", "block"), ("/a/b/c/d/good/*", "allow"), ("/a/b/c/d/fine/*", "allow")}
+
+
 def test_classifiers_on_held_out_texts(spark, none):
     rows = [(i, f"some usual text {i % 7} about topic {i % 11} and place {i % 13} " * 3
              + ("dreadful nonsense! " * 3 if i % 2 else "pleasant report. " * 3)) for i in range(400)]
