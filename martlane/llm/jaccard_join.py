@@ -258,8 +258,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs``, all columns, with one document of each group of links: the one
-    with the smallest ``doc_id``. Rows that repeat it whole count once."""
-    dropped = similar_documents(docs, width, percent).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+    """``docs``, all columns, with one row of each group of links: the one with
+    the smallest ``doc_id``, nulls last. Rows are told apart by a number of their
+    own, so a ``doc_id`` may be null or stand for several texts."""
+    # Written once, as the numbers depend on how the rows are read.
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = staged(similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+                    .select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    dropped = staged(groups.select("_row").join(kept.select("first._row"), "_row", "left_anti"), "dropped")
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martlane.llm.exact_dedup import exact_duplicates, without_copies
-from martlane.llm.jaccard_join import similar_documents
+from martlane.llm.jaccard_join import similar_documents, without_near_copies
 from martlane.llm.mixing import mix_counts, mixed_documents, permuted
 from martlane.llm.packing import pack_documents
 from martlane.llm.quality import fit_quality, keep_good, score_quality
@@ -92,6 +92,13 @@ def test_similar_documents(docs, none, width, percent):
     assert similar_documents(none).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    near = BASE + " more"
+    rows = [(2, near), (1, BASE), (2, "a text of its own"), (None, near), (None, "another text"), (3, ""), (3, None)]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[1], rows[2], *rows[4:]]))
+
+
 def test_mixing(spark, docs, none):
     order = spark.range(37).select(permuted(F.col("id"), F.lit(37), F.lit(1)).alias("i")).collect()
     assert sorted(r.i for r in order) == list(range(37))
