@@ -39,6 +39,15 @@ def _hash_words(begin: Column, count: int) -> Column:
     return F.xxhash64(*(F.get("words", begin + i) for i in range(count)))
 
 
+def _each_place(texts: DataFrame) -> DataFrame:
+    """One row for each of ``places``, as ``at``.
+
+    A plain explode would also filter by the array's size before the texts are
+    split, and so split them again for every word.
+    """
+    return texts.withColumn("at", F.explode_outer("places")).where("at is not null").drop("places")
+
+
 def _fingerprints(texts: DataFrame) -> DataFrame:
     """``texts`` with one row for each fingerprint of their ``words``: its
     ``hash``, and ``at``, the place of its first word."""
@@ -46,9 +55,9 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
     grams = F.transform(F.sequence(F.lit(0), F.size("words") - GRAM), lambda i: _hash_words(i, GRAM).bitwiseAND(F.lit(~_PLACE)))
     smallest = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW), lambda i: i + F.least(
         *(F.get("grams", i + j).bitwiseOR(F.lit(j)) for j in range(places))).bitwiseAND(F.lit(_PLACE)).cast("int"))
-    return (texts.where(F.size("words") >= WINDOW).withColumn("grams", grams)
-            .withColumn("kept", F.array_distinct(smallest)).withColumn("at", F.explode("kept"))
-            .withColumn("hash", F.get("grams", F.col("at"))).drop("grams", "kept"))
+    kept = F.when(F.size("words") >= WINDOW, F.array_distinct(smallest))
+    return (_each_place(texts.withColumn("grams", F.when(F.size("words") >= WINDOW, grams)).withColumn("places", kept))
+            .withColumn("hash", F.get("grams", F.col("at"))).drop("grams"))
 
 
 def _in_passes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -91,8 +100,8 @@ def _whole_items(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """Stretches of documents that equal an item of ``length`` words."""
     wanted = items.where(F.size("words") == length).select(_hash_words(F.lit(0), length).alias("hash"), "item", F.col(
         "words").alias("item_words")).distinct()
-    placed = docs.where(F.size("words") >= length).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
-    met = _in_passes(placed.withColumn("hash", _hash_words(F.col("at"), length)), wanted)
+    places = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length))
+    met = _in_passes(_each_place(docs.withColumn("places", places)).withColumn("hash", _hash_words(F.col("at"), length)), wanted)
     return (met.where(F.slice("words", F.col("at") + 1, length) == F.col("item_words"))
             .select("doc_id", "text_hash", "item", F.col("at").alias("begin"), (F.col("at") + length).alias("end")))
 

@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of Parquet tables.
 
 Every function takes a Spark session and the folder that holds ``documents``,
-``labels`` and ``pages``, works on the whole tables and returns a DataFrame.
+``labels``, ``benchmark`` and ``pages``, works on the whole tables and returns a DataFrame.
 The tokenizer is read from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -12,8 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlane.llm.decontamination import find_contamination
 from martlane.llm.exact_dedup import exact_duplicates
 from martlane.llm.jaccard_join import similar_documents
+from martlane.llm.lexical_search import rank_documents
+from martlane.llm.merkle import lower_cased_leaf, merkle_manifest
 from martlane.llm.mixing import mix_counts
 from martlane.llm.packing import pack_documents
 from martlane.llm.quality import fit_quality, score_quality
@@ -109,3 +112,21 @@ def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return compare_versions(table(spark, source_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return rank_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document occurs in the benchmark."""
+    found = find_contamination(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        "contaminated")
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents' Merkle manifest, with every third text lower-cased after
+    the manifest was made."""
+    return merkle_manifest(table(spark, source_dir, "documents"), lower_cased_leaf())
