@@ -87,3 +87,19 @@ def require_unique_key(df: DataFrame, cols: list[str], what: str) -> None:
     bad = key_violations(df, cols).limit(5).collect()
     if bad:
         raise KeyViolation(f"{what}: key {cols} violated by {[r.asDict() for r in bad]}")
+
+
+def require_numbered_key(df: DataFrame, number: str, key: str, expected: Column, what: str) -> None:
+    """Fail unless every ``number`` occurs once and ``key`` is made from it.
+
+    ``expected`` is the key that the number gives, different for every number.
+    Numbers are ticked off in bitmaps, of which each task sends a few kilobytes
+    for every 32,768 numbers, so no keys are shuffled.
+    """
+    ticked = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(F.col(number))))
+    bad = (df.groupBy(F.bitmap_bucket_number(F.col(number)).alias("bucket"))
+           .agg(ticked.alias("numbers"), F.count(F.lit(1)).alias("rows"),
+                F.count_if(~F.col(key).eqNullSafe(expected)).alias("wrong_keys"))
+           .where((F.col("numbers") != F.col("rows")) | (F.col("wrong_keys") > 0)).limit(5).collect())
+    if bad:
+        raise KeyViolation(f"{what}: {number} or {key} violated in {[r.asDict() for r in bad]}")

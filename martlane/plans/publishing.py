@@ -8,22 +8,27 @@
   dashboard metric as its own table.
 * :func:`append_sales_batch` adds a new batch of feed rows to the published
   sales mart, continuing its numbering; a batch already loaded is skipped.
+* :func:`replace_sales_period` replaces one distributor's month that was sent
+  again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.operators.keys import require_unique_key
+from martlane.operators.keys import KeyViolation, require_numbered_key
 from martlane.plans import metrics
 from martlane.plans import sales_mart as sm
 from martlane.plans import stock_mart as st
-from martlane.sources.tables import (Scratch, drop_table_if_exists, path_exists, publish_table,
-                                     stage, table_location)
+from martlane.sources.feeds import SalesFeed
+from martlane.sources.tables import Scratch, default_target, drop_table_if_exists, publish_table, stage
+from martlane.sources.versions import (current_version, highest_number, month_part, publish_parts, read_version,
+                                       root_of, version_parts, was_loaded, write_parts)
 
 REPEAT_CUSTOMER_TABLE = "repeat_customer"
-LOADS_SUFFIX = "_loads"
 
 
 def rebuild_marts(apl_sales: DataFrame, kftd_sales: DataFrame, apl_stock: DataFrame,
@@ -38,39 +43,37 @@ def rebuild_marts(apl_sales: DataFrame, kftd_sales: DataFrame, apl_stock: DataFr
     return sales, stock
 
 
-def _loads_path(spark: SparkSession, table: str) -> str:
-    return table_location(spark, table) + LOADS_SUFFIX
+def _keyed_parts(flagged: DataFrame, root: str, scratch: Scratch, start: int) -> tuple[DataFrame, set, int]:
+    """Number the staged rows that fit the mart from ``start`` and write them to
+    new month folders, with their keys checked. Returns the rows, their parts
+    and the highest number given out."""
+    keyed = sm.add_sales_keys(flagged.where(F.col("failed_column") == ""), scratch, start=start)
+    stored, parts = write_parts(keyed, root, "Transaction_date")
+    require_numbered_key(stored, "Sales_number", "ID_Sales", sm.sales_key(), sm.SALES_TABLE)
+    lowest, highest = stored.agg(F.min("Sales_number"), F.max("Sales_number")).first()
+    if lowest is not None and lowest < start:
+        raise KeyViolation(f"{sm.SALES_TABLE}: number {lowest} is in use")
+    return stored, parts, highest or start - 1
+
+
+def _quarantine(flagged: DataFrame, table: str, target_dir: str | None) -> None:
+    publish_table(flagged.where(F.col("failed_column") != "").drop("_rank"), table, target_dir)
 
 
 def build_sales_mart(apl_raw: DataFrame, kftd_raw: DataFrame,
-                              target_dir: str | None = None, batch_id: str = "initial") -> DataFrame:
-    """Publish the keyed sales mart together with its load log (one row per
-    loaded batch with its number range), written beside the data before the
-    table is switched, so mart and log always agree."""
+                     target_dir: str | None = None, batch_id: str = "initial") -> DataFrame:
+    """Publish the keyed sales mart, laid out by month, with ``batch_id`` recorded
+    as its first load."""
     spark = apl_raw.sparkSession
     scratch = Scratch(spark, "sales")
     try:
         flagged = stage(sm.sales_rows_flagged(apl_raw, kftd_raw), scratch, "flagged")
-        publish_table(flagged.where(F.col("failed_column") != "").drop("_rank"),
-                      sm.SALES_QUARANTINE_TABLE, target_dir)
-        # The numbering reads staged rows, so the numbered mart is stable
-        # and is written once, straight into the published version.
-        mart = sm.add_sales_keys(flagged.where(F.col("failed_column") == ""), scratch)
-        loads = mart.agg(F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("rows"),
-                         F.min("Sales_number").alias("first_number"),
-                         F.max("Sales_number").alias("last_number"))
-        published = publish_table(
-            mart, sm.SALES_TABLE, target_dir,
-            check=lambda t: require_unique_key(t, ["ID_Sales"], sm.SALES_TABLE),
-            extras={LOADS_SUFFIX: loads})
+        _quarantine(flagged, sm.SALES_QUARANTINE_TABLE, target_dir)
+        root = f"{target_dir or default_target(spark)}/{sm.SALES_TABLE}"
+        mart, parts, highest = _keyed_parts(flagged, root, scratch, start=1)
+        return publish_parts(mart, sm.SALES_TABLE, root, parts, highest, batch_id)
     finally:
         scratch.cleanup()
-    return published
-
-
-def loaded_batches(spark: SparkSession, table: str = sm.SALES_TABLE) -> DataFrame:
-    path = _loads_path(spark, table)
-    return spark.read.parquet(path)
 
 
 def append_sales_batch(apl_batch: DataFrame, kftd_batch: DataFrame, batch_id: str,
@@ -78,37 +81,56 @@ def append_sales_batch(apl_batch: DataFrame, kftd_batch: DataFrame, batch_id: st
     """Append feed rows of one batch to the published sales mart.
 
     Batch rows are prepared, mapped and quarantined like a full build and
-    numbered from the mart's highest number plus one, APL rows first.
-    Existing rows keep their numbers. A batch whose id is in the load log is
-    not appended again. The key is checked unique before the new version is
-    switched in.
+    numbered from the mart's highest number plus one, APL rows first. They are
+    written to folders of their own, so the work depends on the batch alone, and
+    existing rows keep their numbers and files. A batch that was appended before
+    is skipped.
     """
     spark = apl_batch.sparkSession
-    existing = spark.table(sm.SALES_TABLE)
-    loads = loaded_batches(spark)
-    if loads.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return existing
+    name = sm.SALES_TABLE
+    before = current_version(spark, name)
+    if was_loaded(spark, name, batch_id):
+        return read_version(spark, name, before)
     scratch = Scratch(spark, "append")
     try:
         flagged = stage(sm.sales_rows_flagged(apl_batch, kftd_batch), scratch, "flagged")
-        publish_table(flagged.where(F.col("failed_column") != "").drop("_rank"),
-                      f"{sm.SALES_QUARANTINE_TABLE}_{_safe(batch_id)}", target_dir)
-        highest = existing.select(F.coalesce(F.max("Sales_number"), F.lit(0))).scalar()
-        batch = sm.add_sales_keys(flagged.where(F.col("failed_column") == ""), scratch,
-                                  start=highest + F.lit(1))
-        batch = stage(batch, scratch, "batch")
-        log = loads.unionByName(batch.agg(
-            F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("rows"),
-            F.min("Sales_number").alias("first_number"),
-            F.max("Sales_number").alias("last_number")))
-        log = stage(log, scratch, "log")
-        published = publish_table(
-            existing.unionByName(batch), sm.SALES_TABLE, target_dir,
-            check=lambda t: require_unique_key(t, ["ID_Sales"], sm.SALES_TABLE),
-            extras={LOADS_SUFFIX: log})
+        _quarantine(flagged, f"{sm.SALES_QUARANTINE_TABLE}_{_safe(batch_id)}", target_dir)
+        root = root_of(spark, name)
+        batch, parts, highest = _keyed_parts(flagged, root, scratch, start=highest_number(spark, name) + 1)
+        return publish_parts(batch, name, root, version_parts(spark, name, before) | parts, highest, batch_id)
+    finally:
+        scratch.cleanup()
+
+
+def replace_sales_period(resent: DataFrame, feed: SalesFeed, year: int, month: int,
+                         target_dir: str | None = None) -> DataFrame:
+    """Replace a distributor's month in the published sales mart by the rows of
+    ``resent``, that month as the distributor's ``feed`` has it now.
+
+    Only the month's folder is written anew: the other distributor's rows are
+    copied as they are, and the resent rows get new numbers above all that were
+    ever used. Readers see the old month or the new one. Rows of another month,
+    or without a date, are refused, as they would be counted twice.
+    """
+    spark = resent.sparkSession
+    name, part = sm.SALES_TABLE, f"{year:04d}-{month:02d}"
+    outside = resent.where(month_part(feed.date) != part).limit(1).collect()
+    if outside:
+        raise ValueError(f"rows outside {part} in a file for that month, such as {outside[0].asDict()}")
+    before = current_version(spark, name)
+    listed = version_parts(spark, name, before)
+    old = {p for p in listed if p[1] == part}
+    scratch = Scratch(spark, "replace")
+    try:
+        flagged = stage(sm.feed_rows_flagged(resent, feed), scratch, "flagged")
+        _quarantine(flagged, f"{sm.SALES_QUARANTINE_TABLE}_{feed.distributor}_{_safe(part)}", target_dir)
+        root = root_of(spark, name)
+        new, parts, highest = _keyed_parts(flagged, root, scratch, start=highest_number(spark, name) + 1)
+        others = read_version(spark, name, before, months=(part, part)).where(F.col("Distributor") != feed.distributor)
+        _, kept = write_parts(others, root, "Transaction_date")
+        return publish_parts(new, name, root, (listed - old) | parts | kept, highest, f"{feed.distributor} {part} {uuid.uuid4().hex}")
     finally:
         scratch.cleanup()
-    return published
 
 
 def _safe(text: str) -> str:

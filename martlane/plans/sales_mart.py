@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.functions.text import first_token, formatted_key, longer_than, strip_suffix
-from martlane.functions.timeparts import lead_time_from_micros, stamp_from_micros, time_micros
+from martlane.functions.timeparts import lead_time_from_micros, month_start, stamp_from_micros, time_micros
 from martlane.operators.keys import content_order, number_rows
 from martlane.sources.feeds import APL_SALES, KFTD_SALES, SalesFeed, check_columns
 from martlane.sources.tables import Scratch
@@ -108,15 +108,16 @@ def failed_text_column(limits=TEXT_LIMITS) -> Column:
     return F.concat_ws(",", *[F.when(longer_than(F.col(c), n), F.lit(c)) for c, n in limits])
 
 
-def sales_rows_flagged(apl_raw: DataFrame, kftd_raw: DataFrame) -> DataFrame:
-    """Both feeds mapped and stacked, with ``_rank`` (0 APL, 1 KFTD) and
+def feed_rows_flagged(raw: DataFrame, feed: SalesFeed) -> DataFrame:
+    """One feed mapped to the mart, with ``_rank`` (0 APL, 1 KFTD) and
     ``failed_column`` naming any too-long text column."""
-    parts = []
-    for raw, feed in ((apl_raw, APL_SALES), (kftd_raw, KFTD_SALES)):
-        mapped = map_to_mart(prepare_sales(raw, feed), feed)
-        parts.append(mapped.withColumn("_rank", F.lit(feed.rank)))
-    stacked = parts[0].unionByName(parts[1])
-    return stacked.withColumn("failed_column", failed_text_column())
+    mapped = map_to_mart(prepare_sales(raw, feed), feed)
+    return mapped.withColumn("_rank", F.lit(feed.rank)).withColumn("failed_column", failed_text_column())
+
+
+def sales_rows_flagged(apl_raw: DataFrame, kftd_raw: DataFrame) -> DataFrame:
+    """Both feeds as :func:`feed_rows_flagged`, stacked."""
+    return feed_rows_flagged(apl_raw, APL_SALES).unionByName(feed_rows_flagged(kftd_raw, KFTD_SALES))
 
 
 def sales_mart_rows(apl_raw: DataFrame, kftd_raw: DataFrame) -> DataFrame:
@@ -135,13 +136,19 @@ def sales_quarantine(apl_raw: DataFrame, kftd_raw: DataFrame) -> DataFrame:
 
 
 def add_sales_keys(rows: DataFrame, scratch: Scratch, start: int | Column = 1) -> DataFrame:
-    """Number rows from ``start`` (APL rows before KFTD rows) and add ``ID_Sales``."""
+    """Number rows from ``start`` (APL rows before KFTD rows) and add ``ID_Sales``.
+
+    Within a feed, months follow each other, so a task holds few of them and
+    writes few files to a mart that is laid out by month.
+    """
     payload = rows.select("_rank", *ROW_COLUMNS)
-    order = content_order(payload.drop("_rank"), leading=[F.col("_rank")])
+    order = content_order(payload.drop("_rank"), leading=[F.col("_rank"), month_start(F.col("Transaction_date"))])
     numbered = number_rows(payload, order, "Sales_number", scratch, start=start)
-    return numbered.select(
-        formatted_key(KEY_PREFIX, F.col("Sales_number"), KEY_WIDTH).alias("ID_Sales"),
-        "Sales_number", *ROW_COLUMNS)
+    return numbered.select(sales_key().alias("ID_Sales"), "Sales_number", *ROW_COLUMNS)
+
+
+def sales_key() -> Column:
+    return formatted_key(KEY_PREFIX, F.col("Sales_number"), KEY_WIDTH)
 
 
 def audit_lead_time(apl_raw: DataFrame, kftd_raw: DataFrame) -> DataFrame:
