@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlane.plans import customers, forecasting, metrics, positions, publishing, quality
+from martlane.plans import (customers, dashboard, expiry, forecasting, metrics, positions, publishing, quality, reconciliation,
+                            star_schema)
 from martlane.plans import sales_trends as trends
 from martlane.plans import stock_views as stockv
 from martlane.plans import sales_mart as sm
@@ -210,6 +211,10 @@ def top_customers_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.top_customers_by_branch(sales_rows(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(sales_rows(spark, source_dir))
+
+
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.approx_distinct_customers(sales_rows(spark, source_dir))
 
@@ -260,6 +265,10 @@ def seller_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.seller_rank_by_month(sales_rows(spark, source_dir))
 
 
+def seller_scorecard_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.seller_scorecard_by_month(sales_rows(spark, source_dir), Inputs(spark, source_dir).employees)
+
+
 def running_net_sales_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.running_net_sales_by_branch(sales_rows(spark, source_dir))
 
@@ -322,6 +331,18 @@ def slow_moving_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     return stockv.slow_moving_stock(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
 
 
+def branch_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stockv.branch_fill_rate(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
+def expiry_loss_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return expiry.expiry_loss_projection(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
+def stock_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconciliation.stock_sales_reconciliation(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
 # -- data quality ------------------------------------------------------------
 
 def validate_sales_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,6 +362,13 @@ def product_lookup_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.product_lookup_gaps(sales_all, stock_all, i.sub_products)
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return reconciliation.quarantine_summary(
+        sm.sales_rows_flagged(i.apl_sales, i.kftd_sales),
+        st.stock_rows_flagged(i.apl_stock, i.kftd_stock, i.distributors, i.sub_products))
+
+
 def roster_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.roster_gaps(sales_rows(spark, source_dir), Inputs(spark, source_dir).employees)
 
@@ -373,6 +401,18 @@ def refresh_dashboard_tables(spark: SparkSession, source_dir: str,
                                                i.sub_products, target_dir)
 
 
+def metrics_from_published_marts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish both marts, then compute every dashboard figure from them."""
+    resume_mart_build(spark, source_dir, target_dir)
+    return dashboard.metrics_from_published_marts(spark, Inputs(spark, source_dir).employees)
+
+
+def build_star_schema(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish both marts, then their dimensions and facts."""
+    resume_mart_build(spark, source_dir, target_dir)
+    return star_schema.build_star_schema(spark.table(sm.SALES_TABLE), spark.table(st.STOCK_TABLE), target_dir)
+
+
 def upsert_stock_positions(spark: SparkSession, source_dir: str,
                            target_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)

@@ -57,6 +57,13 @@ def one_label_per_group(df: DataFrame, key_of: dict[str, str]) -> DataFrame:
                            for label, key in key_of.items()})
 
 
+def smallest_spellings(df: DataFrame, column: str, label: str) -> DataFrame:
+    """The smallest spelling of every folded name in ``column``, as ``label`` with
+    its key ``_key_<label>``; nulls are left out."""
+    return (df.where(F.col(column).isNotNull()).select(column).distinct()
+            .groupBy(fold(F.col(column)).alias(key_name(label))).agg(F.min(column).alias(label)))
+
+
 def sum_or_null(column: str) -> Column:
     """Sum of non-null values; null when every value is null."""
     return F.sum(F.col(f"`{column}`"))

@@ -62,14 +62,19 @@ def _quarantine(flagged: DataFrame, table: str, target_dir: str | None) -> None:
 
 def build_sales_mart(apl_raw: DataFrame, kftd_raw: DataFrame,
                      target_dir: str | None = None, batch_id: str = "initial") -> DataFrame:
-    """Publish the keyed sales mart, laid out by month, with ``batch_id`` recorded
-    as its first load."""
-    spark = apl_raw.sparkSession
-    scratch = Scratch(spark, "sales")
+    """Publish the keyed sales mart of both feeds, with ``batch_id`` recorded as
+    its first load."""
+    return publish_sales_rows(sm.sales_rows_flagged(apl_raw, kftd_raw), target_dir, batch_id)
+
+
+def publish_sales_rows(rows: DataFrame, target_dir: str | None = None, batch_id: str = "initial") -> DataFrame:
+    """Number the flagged ``rows`` and publish them as the whole sales mart, laid
+    out by month; those with overlong text go to the quarantine table."""
+    scratch = Scratch(rows.sparkSession, "sales")
     try:
-        flagged = stage(sm.sales_rows_flagged(apl_raw, kftd_raw), scratch, "flagged")
+        flagged = stage(rows, scratch, "flagged")
         _quarantine(flagged, sm.SALES_QUARANTINE_TABLE, target_dir)
-        root = f"{target_dir or default_target(spark)}/{sm.SALES_TABLE}"
+        root = f"{target_dir or default_target(rows.sparkSession)}/{sm.SALES_TABLE}"
         mart, parts, highest = _keyed_parts(flagged, root, scratch, start=1)
         return publish_parts(mart, sm.SALES_TABLE, root, parts, highest, batch_id)
     finally:

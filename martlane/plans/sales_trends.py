@@ -14,6 +14,7 @@ from martlane.functions.arithmetic import percent_of, ratio
 from martlane.functions.text import fold
 from martlane.functions.timeparts import month_start, week_start
 from martlane.operators.grouping import group_folded, one_label_per_group, sum_or_zero
+from martlane.operators.lookups import first_match_table, update_from_lookup
 from martlane.operators.ranking import nearest_rank_percentiles, top_k_per_group
 from martlane.plans.metrics import lead_time_mean
 
@@ -164,6 +165,22 @@ def seller_rank_by_month(sales: DataFrame) -> DataFrame:
             .select("month", "sales_person", "net_sales", "rank", "prev_rank"))
 
 
+def seller_scorecard_by_month(sales: DataFrame, employees: DataFrame) -> DataFrame:
+    """Units, net sales, profits, margins and rank by net sales of every seller
+    and month, with the seller's name from the roster."""
+    rows = sales.where(F.col("Sales_person").isNotNull()).withColumn("month", month_start(F.col("Transaction_date")))
+    per = group_folded(rows, [("Sales_person", "sales_person")], [
+        sum_or_zero("Sales_unit").alias("sales_units"), sum_or_zero("Net_Sales").alias("net_sales"),
+        sum_or_zero("Gross_Profit").alias("gross_profit"), sum_or_zero("Net_Profit").alias("net_profit"),
+    ], exact=["month"], keep_keys=True).where(F.col("month").isNotNull())
+    names = first_match_table(employees, "EMPLOYEE_CODE", "EMPLOYEE_NAME", "_code", "_name")
+    named = update_from_lookup(per, F.col("_key_sales_person"), names, "_code", "_name", "employee_name")
+    rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("net_sales")))
+    return named.select("month", "sales_person", "employee_name", "sales_units", "net_sales", "gross_profit", "net_profit",
+                        percent_of(F.col("gross_profit"), F.col("net_sales")).alias("gross_margin_pct"),
+                        percent_of(F.col("net_profit"), F.col("net_sales")).alias("net_margin_pct"), rank.cast("int").alias("rank"))
+
+
 def running_net_sales_by_branch(sales: DataFrame) -> DataFrame:
     """Year-to-date cumulative net sales per branch for every day with sales."""
     rows = dated(sales)

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.functions.arithmetic import ratio, truncated_mean
+from martlane.functions.arithmetic import percent_of, ratio, truncated_mean
 from martlane.functions.text import fold
 from martlane.functions.timeparts import month_start
-from martlane.operators.grouping import group_folded, one_label_per_group
+from martlane.operators.grouping import group_folded, one_label_per_group, smallest_spellings
 
 
 _LABELS = {"branch": "_key_branch", "sub_product": "_key_sub_product"}
@@ -124,6 +124,21 @@ def stock_value_trend(stock: DataFrame) -> DataFrame:
                          (F.col("stock_value") - F.col("_prev")).alias("change_value"))
 
 
+def branch_fill_rate(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """Share of the sub-products a branch has ever sold that its latest stock
+    snapshot holds; null where the branch has no dated stock."""
+    sold = (sales.where(F.col("Branch").isNotNull() & F.col("Sub_Product").isNotNull() & (F.col("Sales_unit") > 0))
+            .select(fold(F.col("Branch")).alias("_key_branch"), fold(F.col("Sub_Product")).alias("_key_sub_product")).distinct())
+    current = current_stock_by_branch(stock, keep_keys=True)
+    snapshots = current.groupBy("_key_branch").agg(F.max("snapshot_date").alias("snapshot_date"))
+    held = current.where(F.col("stock_units") > 0).select("_key_branch", "_key_sub_product", F.lit(1).alias("held"))
+    per = (sold.join(held, ["_key_branch", "_key_sub_product"], "left").groupBy("_key_branch")
+           .agg(F.count(F.lit(1)).alias("sold_sub_products"), F.count("held").alias("held_sub_products")))
+    rate = F.when(F.col("snapshot_date").isNotNull(), percent_of(F.col("held_sub_products"), F.col("sold_sub_products")))
+    return (per.join(smallest_spellings(sales, "Branch", "branch"), "_key_branch").join(snapshots, "_key_branch", "left")
+            .select("branch", "snapshot_date", "sold_sub_products", "held_sub_products", rate.alias("fill_rate_pct")))
+
+
 def sales_units_before_snapshot(sales: DataFrame, current: DataFrame, days: int) -> DataFrame:
     """Units sold per branch and sub-product in the ``days`` days up to and
     including each branch's snapshot date, and the last sale on or before it."""
