@@ -416,7 +416,7 @@ def build_star_schema(spark: SparkSession, source_dir: str, target_dir: str | No
 def upsert_stock_positions(spark: SparkSession, source_dir: str,
                            target_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return positions.upsert_stock_positions(i.apl_stock, i.kftd_stock, target_dir)
+    return positions.upsert_stock_positions(i.apl_stock, i.kftd_stock, target_dir, source=source_dir.rstrip("/"))
 
 
 # -- streaming ---------------------------------------------------------------

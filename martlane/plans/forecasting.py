@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.functions.text import fold
@@ -30,39 +30,55 @@ def _months_between(later, earlier):
     return (F.months_between(later, earlier)).cast("int")
 
 
-def demand_forecast_model(sales: DataFrame, origin: str = "2023-01-01", horizon: int = 6,
-                          damping: float = 0.5) -> DataFrame:
+def _half_years(history: DataFrame, origin: dt.date) -> DataFrame:
+    """Units of every series in the four half-years before ``origin``, the
+    latest first, as ``half0`` to ``half3``."""
+    age = F.floor((_months_between(F.lit(origin), F.col("month")) - 1) / 6)
+    return history.groupBy("_key").agg(*(
+        F.sum(F.when(age == i, F.col("units")).otherwise(0)).cast("double").alias(f"half{i}") for i in range(4)))
+
+
+def learned_damping(halves: DataFrame) -> Column:
+    """How much of a series' growth over a year has lasted, between 0 and 1.
+
+    The growth from one half-year to the same half of the next year predicts the
+    growth of the following half; this is the slope of that prediction over all
+    series, weighted by their units. Chance growth of short or small series does
+    not last, which draws the slope to 0.
+    """
+    expected = F.col("half2") * (F.col("half1") / F.col("half3") - 1)
+    known = halves.where("half3 > 0").select(expected.alias("x"), (F.col("half0") - F.col("half2")).alias("y"))
+    slope = F.sum(F.col("x") * F.col("y")) / F.sum(F.col("x") * F.col("x"))
+    return known.select(F.when(F.sum(F.col("x") * F.col("x")) > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), slope)))
+                        .otherwise(0.0)).scalar()
+
+
+def demand_forecast_model(sales: DataFrame, origin: str = "2023-01-01", horizon: int = 6) -> DataFrame:
     """Forecast monthly units per sub-product for ``horizon`` months from
-    ``origin`` with a damped-growth model learned from the two years before.
-
-    For each series the model learns its level (mean monthly units of the
-    last 12 months before the origin, empty months counting 0) and its growth
-    (that level over the mean of the 12 months before). The forecast is the
-    level times ``1 + damping * (growth - 1)``, never below 0. Only rows dated
-    before the origin are used for fitting; ``actual_units`` is the exact sum
-    of each forecast month, for evaluation.
+    ``origin`` with damped growth, learned from the two years before.
+
+    For each series the model learns its level (mean monthly units of the last
+    12 months, empty months counting 0) and its growth (that level over the mean
+    of the 12 months before), and over all series how much growth lasts
+    (:func:`learned_damping`). The forecast is the level times
+    ``1 + damping * (growth - 1)``, never below 0. Only rows dated before the
+    origin are used for fitting; ``actual_units`` is the exact sum of each
+    forecast month, for evaluation.
     """
     start = dt.date.fromisoformat(origin)
-    year_ago = dt.date(start.year - 1, start.month, 1)
-    two_years = dt.date(start.year - 2, start.month, 1)
     monthly = monthly_units(sales)
-    history = monthly.where(F.col("month") < F.lit(start))
     labels = monthly.groupBy("_key").agg(F.min("_label").alias("sub_product"))
-    fit = history.groupBy("_key").agg(
-        (F.sum(F.when(F.col("month") >= F.lit(year_ago), F.col("units")).otherwise(0))
-         .cast("double") / 12.0).alias("level"),
-        (F.sum(F.when((F.col("month") >= F.lit(two_years)) & (F.col("month") < F.lit(year_ago)),
-                      F.col("units")).otherwise(0)).cast("double") / 12.0).alias("previous"))
-    growth = F.when(F.col("previous") > 0, F.col("level") / F.col("previous")).otherwise(F.lit(1.0))
-    model = (fit.join(labels, "_key")
-             .withColumn("_factor", F.lit(1.0) + F.lit(damping) * (growth - F.lit(1.0))))
+    halves = _half_years(monthly.where(F.col("month") < F.lit(start)), start)
+    level, previous = (F.col("half0") + F.col("half1")) / 12, (F.col("half2") + F.col("half3")) / 12
+    growth = F.when(previous > 0, level / previous).otherwise(F.lit(1.0))
+    model = halves.join(labels, "_key").withColumn("forecast", F.greatest(
+        level * (1 + learned_damping(halves) * (growth - 1)), F.lit(0.0)))
     months = F.explode(F.sequence(F.lit(start), F.add_months(F.lit(start), horizon - 1),
                                   F.expr("INTERVAL 1 MONTH")))
-    grid = model.select("_key", "sub_product", "level", "_factor", months.alias("month"))
+    grid = model.select("_key", "sub_product", "forecast", months.alias("month"))
     actual = monthly.where(F.col("month") >= F.lit(start)).select("_key", "month", "units")
     return (grid.join(actual, ["_key", "month"], "left")
-            .select("sub_product", "month",
-                    F.greatest(F.col("level") * F.col("_factor"), F.lit(0.0)).alias("predicted_units"),
+            .select("sub_product", "month", F.col("forecast").alias("predicted_units"),
                     F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("actual_units")))
 
 

@@ -14,6 +14,8 @@ publishes the live positions from it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +78,12 @@ def live_positions(state: DataFrame) -> DataFrame:
     return state.where(F.col("qty") > 0).select(*POSITION_COLUMNS)
 
 
-def upsert(rows: DataFrame, target_dir: str | None = None) -> DataFrame:
-    """Merge position rows into the stored state and republish the positions."""
+def upsert(rows: DataFrame, target_dir: str | None = None, state_table: str = STATE_TABLE) -> DataFrame:
+    """Merge position rows into the state kept in ``state_table`` and republish
+    the positions."""
     spark: SparkSession = rows.sparkSession
-    state = spark.table(STATE_TABLE) if table_exists(spark, STATE_TABLE) else None
-    new_state = publish_table(merge_positions(state, rows), STATE_TABLE, target_dir)
+    state = spark.table(state_table) if table_exists(spark, state_table) else None
+    new_state = publish_table(merge_positions(state, rows), state_table, target_dir)
     return publish_table(live_positions(new_state), POSITIONS_TABLE, target_dir)
 
 
@@ -100,7 +103,9 @@ def positions_from_state(spark: SparkSession, state_dir: str) -> DataFrame | Non
     return live_positions(spark.read.parquet(latest)) if latest else None
 
 
-def upsert_stock_positions(apl_raw: DataFrame, kftd_raw: DataFrame,
-                           target_dir: str | None = None) -> DataFrame:
-    """Merge the snapshot rows of both stock feeds into the position table."""
-    return upsert(both_feeds(apl_raw, kftd_raw), target_dir)
+def upsert_stock_positions(apl_raw: DataFrame, kftd_raw: DataFrame, target_dir: str | None = None,
+                           source: str = "") -> DataFrame:
+    """Merge the snapshot rows of both stock feeds into the positions known from
+    the same ``source``; every source keeps a state of its own."""
+    state = f"{STATE_TABLE}_{hashlib.sha256(source.encode()).hexdigest()[:16]}" if source else STATE_TABLE
+    return upsert(both_feeds(apl_raw, kftd_raw), target_dir, state)

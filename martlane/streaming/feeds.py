@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.text import fold
+from martlane.operators.grouping import one_label_per_group
 from martlane.plans import positions as pos
 from martlane.plans import sales_mart as sm
 from martlane.sources.feeds import APL_SALES, APL_STOCK, KFTD_SALES, KFTD_STOCK, ddl_schema
@@ -24,6 +25,8 @@ from martlane.sources.tables import (Scratch, checkpoint_root, latest_batch_vers
 
 # Sales numbers of one micro-batch start at batch id times this block size.
 BATCH_NUMBER_BLOCK = 1_000_000_000_000
+# Consecutive lines of a landed file that one task puts in order.
+RANGE_LINES = 100_000
 
 
 def state_folder(spark: SparkSession, job: str, *sources: str) -> str:
@@ -116,7 +119,7 @@ def daily_branch_sales_stream(spark: SparkSession, apl_pattern: str, kftd_patter
                    F.sum("Sales_unit").alias("sales_units"), F.sum("Net_Sales").alias("net_sales")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(F.col("Distributor").alias("distributor"), "branch",
+        out = one_label_per_group(batch, {"branch": "_key_branch"}).select(F.col("Distributor").alias("distributor"), "branch",
                            F.col("Transaction_date").alias("day"), "lines", "sales_units",
                            "net_sales")
         write_batch_version(out, f"{base}/totals", batch_id)
@@ -163,10 +166,10 @@ def late_arrival_stream(spark: SparkSession, apl_pattern: str, kftd_pattern: str
     Files arrive by modification time, then by path, and their lines in file
     order, so the report does not depend on which files share a micro-batch.
     The newest date seen per feed is kept in a small state folder (one row per
-    feed and batch). Within a file, a running maximum over the lines before
-    each line (a window per file, so never larger than one landed file)
-    gives the newest date seen so far. Late lines are written per batch and
-    replaced if the batch is replayed.
+    feed and batch). The newest date before each line is a running maximum in
+    two levels: over the lines of its range of ``RANGE_LINES`` lines, and over the
+    ranges before that one, so no task needs to hold a whole file. Late lines are
+    written per batch and replaced if the batch is replayed.
     """
     base = output_dir or state_folder(spark, "late-arrivals", apl_pattern, kftd_pattern)
     parts = []
@@ -194,20 +197,23 @@ def late_arrival_stream(spark: SparkSession, apl_pattern: str, kftd_pattern: str
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             earlier = session.createDataFrame([], "distributor string, _earlier date")
-        before = (Window.partitionBy("distributor", "file_path").orderBy("line_in_file")
+        one_range = ["distributor", "file_path", "_range"]
+        ranged = batch.withColumn("_range", F.floor(F.col("line_in_file") / RANGE_LINES))
+        before = (Window.partitionBy(*one_range).orderBy("line_in_file")
                   .rowsBetween(Window.unboundedPreceding, -1))
-        # One row per landed file of the batch, with the newest date of the files before it.
-        files_before = (Window.partitionBy("distributor").orderBy("_landed", "file_path")
-                        .rowsBetween(Window.unboundedPreceding, -1))
-        files = (batch.groupBy("distributor", "file_path", "_landed").agg(F.max("transaction_date").alias("_newest"))
-                 .withColumn("_files", F.max("_newest").over(files_before))
-                 .select("distributor", "file_path", "_files"))
-        seen = (batch.drop("_landed").join(F.broadcast(earlier), "distributor", "left")
-                .join(files, ["distributor", "file_path"])
+        # One row per range, with the newest date of the ranges that arrived before it.
+        ranges_before = (Window.partitionBy("distributor").orderBy("_landed", "file_path", "_range")
+                         .rowsBetween(Window.unboundedPreceding, -1))
+        ranges = (ranged.groupBy(*one_range, "_landed").agg(F.max("transaction_date").alias("_newest"))
+                  .withColumn("_ranges", F.max("_newest").over(ranges_before))
+                  .select(*one_range, "_ranges"))
+        seen = (ranged.drop("_landed").join(F.broadcast(earlier), "distributor", "left")
+                .join(ranges, one_range)
                 .withColumn("newest_seen", F.greatest(F.max("transaction_date").over(before),
-                                                      F.col("_files"), F.col("_earlier"))))
+                                                      F.col("_ranges"), F.col("_earlier")))
+                .drop("_range"))
         late = (seen.withColumn("days_late", F.datediff("newest_seen", "transaction_date"))
-                .where(F.col("days_late") > threshold_days).drop("_earlier", "_files"))
+                .where(F.col("days_late") > threshold_days).drop("_earlier", "_ranges"))
         late.write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}")
         (batch.groupBy("distributor").agg(F.max("transaction_date").alias("newest"))
          .withColumn("seen_in_batch", F.lit(batch_id).cast("long"))

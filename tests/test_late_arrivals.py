@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
+
 from martlane.sources.feeds import APL_SALES, KFTD_SALES
 from martlane.streaming.feeds import late_arrival_stream
 
@@ -28,3 +30,17 @@ def test_files_together_or_one_by_one(spark, tmp_path):
         _land(spark, folder, "apl2", APL_SALES, dt.date(2023, 1, 1), 1_000_100)
         late[way] = [(r.transaction_date, r.newest_seen, r.days_late) for r in report().collect()]
     assert late["together"] == late["apart"] == [(dt.date(2023, 1, 1), dt.date(2023, 5, 1), 120)]
+
+
+def test_lines_of_one_file_in_ranges(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("martlane.streaming.feeds.RANGE_LINES", 100)
+    late = late_arrival_stream(spark, f"{sf0001}/apl_sales_feed*.parquet", f"{sf0001}/kftd_sales_feed*.parquet", 30, str(tmp_path / "out"))
+    found = sorted((r.distributor, r.line_in_file, r.newest_seen, r.days_late) for r in late.collect())
+    expected = []
+    for feed in (APL_SALES, KFTD_SALES):
+        newest = None
+        for i, (day,) in enumerate(pq.read_table(f"{sf0001}/{feed.table}.parquet", columns=[feed.date]).to_pandas().itertuples(index=False)):
+            if day and newest and (newest - day).days > 30:
+                expected.append((feed.distributor, i, newest, (newest - day).days))
+            newest = max(filter(None, (newest, day)), default=None)
+    assert found == sorted(expected) and found

@@ -52,7 +52,9 @@ def test_smoothing_equals_the_recurrence(spark, folder):
         assert row.forecast_month == _next_month(last)
 
 
-def test_demand_model_beats_the_quality_bound(spark, folder):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_demand_model_beats_the_quality_bound(spark, data_root, size):
+    folder = os.path.join(data_root, size)
     series, labels = _monthly(spark, folder)
     trained = {k for k, s in series.items() if any(m < dt.date(2023, 1, 1) for m in s)}
     got = ep.demand_forecast_model(spark, folder).collect()

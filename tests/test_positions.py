@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from martlane import entrypoints as ep
 from martlane.plans.positions import live_positions, merge_positions, with_keys
 
 COLS = "distributor string, branch string, sub_product string, batch string, qty long, " \
@@ -27,3 +28,9 @@ def test_latest_snapshot_wins_in_any_order_and_reruns_change_nothing(spark):
     assert sorted(map(tuple, live_positions(again).collect())) == sorted(map(tuple, whole))
     got = {(r.distributor, r.sub_product): (r.qty, r.branch) for r in whole}
     assert got == {("APL", "ALPHA 1MG"): (9, "APL Kota"), ("KFTD", "ALPHA 1MG"): (3, "KFTD KOTA")}
+
+
+def test_each_source_has_positions_of_its_own(spark, sf001, sf0001, target):
+    alone = sorted(map(str, ep.upsert_stock_positions(spark, sf0001, target).collect()))
+    ep.upsert_stock_positions(spark, sf001, target)
+    assert sorted(map(str, ep.upsert_stock_positions(spark, sf0001, target).collect())) == alone

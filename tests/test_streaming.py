@@ -3,6 +3,7 @@ end with the same rows as the batch jobs."""
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martlane import entrypoints as ep
@@ -73,13 +74,17 @@ def test_daily_branch_totals_survive_a_rerun_without_new_files(spark, sf0001, tm
     streams.daily_branch_sales_stream(spark, *args)
     _arrive_all(apl_parts[1], apl_in)
     _arrive_all(kftd_parts[1], kftd_in)
-    final = sorted(map(repr, streams.daily_branch_sales_stream(spark, *args).collect()))
+    rows = streams.daily_branch_sales_stream(spark, *args).collect()
+    final = sorted(map(repr, rows))
+    names = {r.branch for r in rows if r.branch}
+    assert len(names) == len({name.rstrip().lower() for name in names})
     rerun = sorted(map(repr, streams.daily_branch_sales_stream(spark, *args).collect()))
 
     rows = ep.sales_rows(spark, sf0001)
     want = (rows.groupBy("Distributor", F.lower(F.rtrim("Branch")).alias("_b"), "Transaction_date")
             .agg(F.min("Branch").alias("branch"), F.count(F.lit(1)).alias("lines"),
                  F.sum("Sales_unit").alias("sales_units"), F.sum("Net_Sales").alias("net_sales"))
+            .withColumn("branch", F.min("branch").over(Window.partitionBy("_b")))
             .select(F.col("Distributor").alias("distributor"), "branch",
                     F.col("Transaction_date").alias("day"), "lines", "sales_units", "net_sales"))
     assert final
