@@ -11,23 +11,20 @@ Texts stay where they are until they are suspect:
    grouped by their whole text, which verifies them byte for byte.
 
 Fingerprints that many rows share travel once per sender, and equal texts
-merge before they are shuffled, so a huge group of copies is never together in
-one task.
+merge before they are shuffled. Only short rows of copies, without their texts, are
+joined with their group, and Spark splits that join where one group is huge.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlane.llm import rice_codec
+from martlane.llm.fingerprint_exchange import MESSAGE, marks, messages
 from martlane.llm.staging import staged, staged_in_place
 from martlane.llm.workers import find_package
 
-_MESSAGE = "sender long, owner int, n int, width int, unary binary, remainders binary, repeated binary"
-
 
 def normalised(text):
     """The text with each run of ASCII white space as one space; null as empty."""
@@ -36,10 +33,10 @@ def normalised(text):
 
 def _stored_by_sender(docs: DataFrame) -> DataFrame:
     """Rows with the task that read them as their sender."""
-    rows = (docs.select(F.col("doc_id").cast("long"), normalised(F.col("text")).alias("text"))
-            .withColumns({"row": F.monotonically_increasing_id(), "text_sha256": F.sha2("text", 256),
+    rows = (docs.select(F.col("doc_id").cast("long"), "row", normalised(F.col("text")).alias("text"))
+            .withColumns({"sender": F.spark_partition_id().cast("long"), "text_sha256": F.sha2("text", 256),
                           "fingerprint": F.xxhash64("text")}))
-    return staged_in_place(rows.withColumn("sender", F.shiftright("row", 33)), "sender", "senders")
+    return staged_in_place(rows, "sender", "senders")
 
 
 def _unsigned(values) -> np.ndarray:
@@ -50,55 +47,21 @@ def _unsigned(values) -> np.ndarray:
 def _messages(stored: DataFrame, owners: int) -> DataFrame:
     def send(key, rows):
         values, counts = np.unique(_unsigned(rows["fingerprint"]), return_counts=True)
-        owner = ((values >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
-        found, begins = np.unique(owner, return_index=True)
-        out = []
-        for number, begin, end in zip(found, begins, [*begins[1:], len(values)], strict=True):
-            width, unary, remainders = rice_codec.encode(values[begin:end])
-            out.append((key[0], int(number), end - begin, width, unary, remainders,
-                        np.packbits(counts[begin:end] > 1).tobytes()))
-        return pd.DataFrame(out, columns=["sender", "owner", "n", "width", "unary", "remainders", "repeated"])
-
-    return stored.select("sender", "fingerprint").groupBy("sender").applyInPandas(send, _MESSAGE)
-
-
-def _replies(messages: DataFrame) -> DataFrame:
-    def answer(key, rows):
-        received = [rice_codec.decode(m.n, m.width, m.unary, m.remainders) for m in rows.itertuples()]
-        repeated = [np.unpackbits(np.frombuffer(m.repeated, np.uint8))[:m.n] == 1 for m in rows.itertuples()]
-        values, place, counts = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-        twice = counts > 1
-        twice[place[np.concatenate(repeated)]] = True
-        marks = np.where(twice[place], b"1", b"0").tobytes().decode()
-        ends = np.cumsum(rows["n"])
-        return pd.DataFrame({"sender": rows["sender"], "owner": rows["owner"],
-                             "marks": [marks[e - n:e] for e, n in zip(ends, rows["n"], strict=True)]})
+        return messages(key[0], values, counts > 1, 64, owners)
 
-    return messages.groupBy("owner").applyInPandas(answer, "sender long, owner int, marks string")
+    return stored.select("sender", "fingerprint").groupBy("sender").applyInPandas(send, MESSAGE)
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The group of equal texts of every row of ``docs`` (``doc_id``, ``text``).
-
-    Texts are equal when they are identical after :func:`normalised`; null and
-    empty texts are one group. Columns: ``doc_id``; ``keep_id``, the ``doc_id``
-    of the row that stays, the smallest of the group; ``group_size``;
-    ``kept``; ``text_sha256`` of the normalised text. Where rows repeat both
-    ``doc_id`` and text, one of them stays. A null ``doc_id`` comes after all
-    others. An empty table gives no rows; further columns are ignored.
-    """
+def _duplicates(docs: DataFrame) -> DataFrame:
+    """:func:`exact_duplicates` of numbered rows, with their ``row``."""
     spark = docs.sparkSession
     find_package(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = _stored_by_sender(docs)
-    marks = (_replies(_messages(stored, partitions)).groupBy("sender")
-             .agg(F.sort_array(F.collect_list(F.struct("owner", "marks"))).alias("parts"))
-             .select(F.col("sender"),
-                     F.concat_ws("", F.col("parts.marks")).cast("binary").alias("marks")))
+    marked_fingerprints = marks(_messages(stored, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     rank = F.dense_rank().over(Window.partitionBy("sender").orderBy("fingerprint"))
     suspect = F.substring("marks", F.col("rank"), 1) == F.lit(b"1")
     marked = staged(
-        stored.withColumn("rank", rank).join(marks, "sender")
+        stored.withColumn("rank", rank).join(marked_fingerprints, "sender")
         .select("doc_id", "row", "text_sha256", F.when(suspect, F.col("text")).alias("text")), "suspects")
     suspects = marked.where(F.col("text").isNotNull())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
@@ -106,16 +69,33 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         first.alias("first"), F.count("*").alias("group_size"),
         F.first("text_sha256").alias("text_sha256")).drop("text")
     verified = suspects.drop("text").join(groups, "text_sha256").select(
-        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
+        "row", "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
     single = marked.where(F.col("text").isNull()).select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        "row", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     return single.unionByName(verified)
 
 
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The group of equal texts of every row of ``docs`` (``doc_id``, ``text``).
+
+    Texts are equal when they are identical after :func:`normalised`; null and
+    empty texts are one group. Columns: ``doc_id``; ``keep_id``, the ``doc_id``
+    of the row that stays, the smallest of the group; ``group_size``;
+    ``kept``; ``text_sha256`` of the normalised text. Where rows repeat both
+    ``doc_id`` and text, one of them stays. A null ``doc_id`` comes after all
+    others. An empty table gives no rows; further columns are ignored.
+    """
+    return _duplicates(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))).drop("row")
+
+
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, with one row of each group of equal texts."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    """``docs``, all columns, with one row of each group of equal texts: the one
+    with the smallest ``doc_id``, nulls last. Null and empty texts are one group.
+    Rows are told apart by a number of their own, so a ``doc_id`` may be null or
+    stand for several texts. An empty table stays empty."""
+    # Written once, as the numbers depend on how the rows are read.
+    numbered = staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    copies = staged(_duplicates(numbered.select("document.doc_id", "document.text", "row")).where("not kept").select("row"), "copies")
+    return numbered.join(copies, "row", "left_anti").select("document.*")

@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.llm.staging import staged
+from martlane.llm.fingerprint_exchange import MESSAGE, marks, messages
+from martlane.llm.staging import staged, staged_in_place
 from martlane.llm.word_hashes import mix, text_groups, word_hashes
 from martlane.llm.workers import find_package
 
@@ -39,6 +40,8 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 19
 # Lists that linked sets share beyond the first, in per cent of a set's size.
 SPARE_PERCENT = 5
+# Bits of the hashes by which tasks tell each other their lists.
+EXCHANGE_BITS = 48
 _SALT = [np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
 
 
@@ -126,7 +129,8 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     "lists": pa.array(lists, pa.list_(pa.int64()))})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        describe, "doc_id long, n_shingles long, node long, subsets array<bigint>, kept array<int>, lists array<bigint>")
+        describe, "doc_id long, n_shingles long, node long, subsets array<bigint>, kept array<int>, lists array<bigint>"
+    ).withColumn("sender", F.spark_partition_id().cast("long"))
 
 
 def _light_links(described: DataFrame, percent: int) -> DataFrame:
@@ -140,12 +144,42 @@ def _light_links(described: DataFrame, percent: int) -> DataFrame:
             .select("node", F.col("low.node").alias("other")).distinct())
 
 
+def _short_hashes(lists) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lists in a row, short ones as they only tell which lists to
+    keep, and the number of lists of each set."""
+    keys = np.concatenate([np.zeros(0, np.int64), *lists]).view(np.uint64)
+    return mix(keys) >> np.uint64(64 - EXCHANGE_BITS), np.array([len(x) for x in lists], np.int64)
+
+
+def _with_partners(described: DataFrame) -> DataFrame:
+    """Different sets and their ``lists``, without lists that no other set is in."""
+    owners = int(described.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(key, rows):
+        hashes, _ = _short_hashes(rows.drop_duplicates("node")["lists"])
+        values, counts = np.unique(hashes, return_counts=True)
+        return messages(key[0], values, counts > 1, EXCHANGE_BITS, owners)
+
+    def keep(key, rows, answers):
+        rows = rows.drop_duplicates("node")
+        hashes, sizes = _short_hashes(rows["lists"])
+        if not len(hashes):
+            return pd.DataFrame({"node": [], "n_shingles": [], "lists": []})
+        shared = np.frombuffer(answers["marks"].iloc[0], np.uint8)[np.unique(hashes, return_inverse=True)[1]] == ord("1")
+        lists = [x[s] for x, s in zip(rows["lists"], np.split(shared, np.cumsum(sizes)[:-1]), strict=True)]
+        return pd.DataFrame({"node": rows["node"], "n_shingles": rows["n_shingles"], "lists": lists})
+
+    sets = described.where(F.size("lists") > 0).select("sender", "node", "n_shingles", "lists")
+    answers = marks(sets.select("sender", "node", "lists").groupBy("sender").applyInPandas(send, MESSAGE))
+    return sets.groupBy("sender").cogroup(answers.groupBy("sender")).applyInPandas(
+        keep, "node long, n_shingles long, lists array<bigint>")
+
+
 def _bundles(described: DataFrame, percent: int) -> DataFrame:
     """Heavy sets that may link, as rows of ``bundle`` and ``node``: any two
     linked sets have a bundle in common."""
-    postings = described.select("node", "n_shingles", F.explode("lists").alias("key"))
-    # Short hashes tell whether a list has different sets; linked sets share several lists.
-    shared = (postings.groupBy("key").agg(F.min(F.hash("node")).alias("low"), F.max(F.hash("node")).alias("high"),
+    postings = staged(_with_partners(described).select("node", "n_shingles", F.explode("lists").alias("key")), "postings")
+    shared = (postings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                           F.count("*").alias("length")).where("low <> high").select("key", "length"))
     # The spare lists of the smallest partner that the set can have.
     spare = F.floor(F.ceil(F.col("n_shingles") * percent / 100) * SPARE_PERCENT / 100).cast("int")
@@ -166,14 +200,14 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     shared = np.cumsum(counts > 1) - 1
     owner = np.repeat(np.arange(len(sets)), sizes)[counts[place] > 1]
     column = shared[place[counts[place] > 1]]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(sets), len(sets)), np.int64)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
         a, b = np.searchsorted(column, [begin, begin + 8192])
         present = np.zeros((len(sets), 8192), np.float32)
         present[owner[a:b], column[a:b] - begin] = 1
-        common += present @ present.T
+        common += (present @ present.T).astype(np.int64)
     links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(links, True)
     group = np.arange(len(sets))
@@ -184,12 +218,8 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         group = lower
 
 
-def _heavy_links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links of heavy sets, by exact counts within blocks of each bundle."""
-    bundles = staged(_bundles(described, percent), "bundles")
-    chosen = (described.groupBy("node").agg(F.min("doc_id").alias("chosen"), F.first("n_shingles").alias("size"))
-              .join(bundles.select("node").distinct(), "node"))
-
+def _member_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """The shingles of each set, from the document ``chosen`` for it."""
     def gather(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -199,23 +229,55 @@ def _heavy_links(docs: DataFrame, described: DataFrame, width: int, percent: int
                     "node": pa.array([_set_name(mix(s ^ _SALT[0]).sum(dtype=np.uint64), len(s)) for s in sets], pa.int64()),
                     "members": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    sets = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-            .join(chosen.select("chosen").distinct(), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+            .join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
             .mapInArrow(gather, "node long, members binary").dropDuplicates(["node"]))
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int")
-    rows = bundles.join(chosen.select("node", "size"), "node")
-    own = F.pmod(F.hash("node"), F.col("blocks"))
-    tasks = (rows.join(rows.groupBy("bundle").agg(blocks.alias("blocks")), "bundle")
-             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bundle", "node", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
 
-    def scan(rows):
+
+def _heavy_links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links of heavy sets, by exact counts.
+
+    A bundle that fits into one block is scanned whole. The blocks of a larger
+    one are first scanned together with its smallest node, which joins a group of
+    near copies in one pass. Only strays, which do not link to that node, are then
+    compared with every block.
+    """
+    bundles = staged(_bundles(described, percent), "bundles")
+    chosen = staged(described.groupBy("node").agg(F.min("doc_id").alias("chosen"), F.first("n_shingles").alias("size"))
+                    .join(bundles.select("node").distinct(), "node"), "chosen")
+    sets = _member_sets(docs, staged(chosen.select("chosen").distinct(), "chosen"), width)
+
+    def scan(key, rows):
+        rows = rows.sort_values("node")
         found = _linked([np.frombuffer(m, np.uint64) for m in rows["members"]], percent)
         nodes = rows["node"].to_numpy()
         moved = found != np.arange(len(nodes))
-        return pd.DataFrame({"node": nodes[moved], "other": nodes[found[moved]]})
+        return pd.DataFrame({"bundle": key[0], "node": nodes[moved], "other": nodes[found[moved]]})
+
+    def links(tasks):
+        return staged(tasks.join(sets, "node").groupBy("bundle", "block", "strays").applyInPandas(
+            scan, "bundle long, node long, other long"), "links")
 
-    return tasks.join(sets, "node").groupBy("bundle", "a", "b").applyInPandas(scan, "node long, other long").distinct()
+    rows = bundles.join(chosen.select("node", "size"), "node")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    large = staged(rows.groupBy("bundle").agg(blocks.alias("blocks"), F.min("node").alias("first"), F.count("*").alias("members"))
+                   .where("blocks > 1"), "large")
+    placed = (rows.select("bundle", "node").join(large, "bundle", "left")  # few bundles are large
+              .withColumn("block", F.pmod(F.hash("node"), F.coalesce("blocks", F.lit(1)))))
+    everywhere = large.select("bundle", F.col("first").alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    tasks = placed.where("first is null or node <> first").select("bundle", "node", "block").union(everywhere)
+    found = links(tasks.withColumn("strays", F.lit(-1)))
+
+    in_large = placed.where("node <> first").select("bundle", "node", "block", "blocks", "members", F.col("first").alias("other"))
+    strays = staged(in_large.join(found, ["bundle", "node", "other"], "left_anti").drop("other"), "strays")
+    if not strays.isEmpty():
+        # As many strays at a time as a block has sets.
+        parts = staged(strays.groupBy("bundle").agg(F.ceil(F.count("*") * F.max("blocks") / F.max("members")).cast("int").alias("parts")), "strays")
+        sent = strays.join(parts, "bundle").select("bundle", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(
+            "block"), F.pmod(F.hash("node", F.lit(1)), "parts").alias("strays"))
+        met = in_large.join(parts, "bundle").select("bundle", "node", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("strays"))
+        found = found.union(links(sent.union(met).distinct()))
+    return found.select("node", "other").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -246,7 +308,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     empty table gives no rows, and further columns are ignored.
     """
     find_package(docs.sparkSession)
-    described = staged(_described(docs, width, percent), "sets")
+    described = staged_in_place(_described(docs, width, percent), "sender", "sets")
     links = _light_links(described, percent).union(_heavy_links(docs, described, width, percent))
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = nodes.join(connected(links), "node", "left").withColumn("low", F.coalesce("low", "node"))
@@ -262,10 +324,11 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     the smallest ``doc_id``, nulls last. Rows are told apart by a number of their
     own, so a ``doc_id`` may be null or stand for several texts."""
     # Written once, as the numbers depend on how the rows are read.
-    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = staged(similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-                    .select(F.col("doc_id").alias("_row"), "component_id"), "groups")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-    dropped = staged(groups.select("_row").join(kept.select("first._row"), "_row", "left_anti"), "dropped")
-    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+    numbered = staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = staged(similar_documents(numbered.select(F.col("row").alias("doc_id"), "document.text"), width, percent)
+                    .select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    name = F.col("document.doc_id")
+    first = F.min(F.struct(name.isNull().alias("unnamed"), name.alias("doc_id"), "row"))
+    kept = groups.join(numbered.select("row", "document"), "row").groupBy("component_id").agg(first.alias("first"))
+    dropped = staged(groups.select("row").join(kept.select("first.row"), "row", "left_anti"), "dropped")
+    return numbered.join(dropped, "row", "left_anti").select("document.*")

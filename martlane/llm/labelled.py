@@ -14,14 +14,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     skipped and a repeated ``doc_id`` counts once. Which rows are taken depends
     on a hash of ``doc_id`` alone. Only the chosen ids are broadcast, at most
     twice ``per_class``. Returns ``doc_id``, the columns of ``docs`` and
-    ``target``.
+    ``target``, which takes the place of a column of that name.
     """
     known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max(label).alias("target")))
     order = F.xxhash64("doc_id", F.lit("training"))
     chosen = (known.where("target = 1").orderBy(order, "doc_id").limit(per_class)
               .union(known.where("target = 0").orderBy(order, "doc_id").limit(per_class)))
-    return docs.join(F.broadcast(chosen), "doc_id")
+    return docs.drop("target").join(F.broadcast(chosen), "doc_id")
 
 
 def class_share(labels: DataFrame, label: str) -> float:

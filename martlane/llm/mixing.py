@@ -153,22 +153,26 @@ def mix_counts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
-    A document comes once for each turn in which the mix takes some of its
-    blocks, with the words of those blocks. Where a turn takes all words, the
-    text is unchanged. ``n_chars``, if present, is set to the new length.
+    In each turn, the mix takes some of a document's blocks. Every unbroken range
+    of them is a row of its own, so words that were apart never become neighbours.
+    Where a turn takes all words, the text is unchanged. ``n_chars``, if present,
+    is set to the new length. Texts without words are never taken, null sources are
+    one source, repeated rows are documents of their own, and an empty table stays
+    empty.
     """
     kept = staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")),
                   "mix-texts")
     rows = _measured(kept.select("row", "document.doc_id", "document.text", "document.source"))
     sources = staged(source_targets(rows, weights), "mix-sources")
     placed = _place_documents(rows, sources)
+    in_turn = Window.partitionBy("row", "turn").orderBy("skip")
+    # Within an unbroken range, words skipped and words taken grow alike.
     ranges = (_taken_parts(placed, draw_blocks(sources, seed))
               .withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-              .groupBy("row", "turn").agg(F.sort_array(F.collect_list(F.struct("skip", "words"))).alias("ranges"),
-                                          F.sum("words").alias("taken")))
+              .withColumn("gap", F.col("skip") - _before("words", in_turn))
+              .groupBy("row", "turn", "gap").agg(F.min("skip").cast("int").alias("skip"), F.sum("words").cast("int").alias("taken")))
     words = F.regexp_extract_all("document.text", F.lit(_WORD), F.lit(0))
-    part = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(
-        "all_words", r["skip"].cast("int") + 1, r["words"].cast("int")))), " ")
+    part = F.array_join(F.slice("all_words", F.col("skip") + 1, F.col("taken")), " ")
     text = F.when(F.size("all_words") == F.col("taken"), F.col("document.text")).otherwise(part)
     mixed = kept.join(ranges, "row").withColumn("all_words", words).withColumn("mixed_text", text)
     changed = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}

@@ -26,6 +26,8 @@ WINDOW_WORDS = 16
 LEVEL = 9
 # zstandard's usual dictionary size, in bytes.
 DICTIONARY_BYTES = 110_000
+# The most that toxic words take of it; beyond that, the rarest ones are left out.
+TOXIC_BYTES = DICTIONARY_BYTES // 4
 # Labelled texts of either class that the dictionaries and weights are fitted on.
 TRAINING_TEXTS = 4_000
 # A word is toxic if toxic texts use it this many times as often, and the
@@ -73,7 +75,7 @@ def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
     good = [r.word for r in uses.where(~marked | toxic.isNull()).orderBy(ordinary.desc(), "word").limit(most).collect()]
     uses.unpersist()
     # The most frequent words stand at the end, where references are shortest.
-    bad_text = " ".join(reversed(bad)).encode()[-DICTIONARY_BYTES // 4:]
+    bad_text = " ".join(reversed(bad)).encode()[-TOXIC_BYTES:]
     body = " ".join(reversed(good)).encode()
     shared = body[-(DICTIONARY_BYTES - len(bad_text)):]
     filler = body[:len(body) - len(shared)][-len(bad_text):] if bad_text else b""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martlane.llm.exact_dedup import exact_duplicates, without_copies
-from martlane.llm.jaccard_join import similar_documents, without_near_copies
+from martlane.llm.jaccard_join import _linked, similar_documents, without_near_copies
 from martlane.llm.mixing import mix_counts, mixed_documents, permuted
 from martlane.llm.packing import pack_documents
 from martlane.llm.quality import fit_quality, keep_good, score_quality
@@ -92,10 +92,58 @@ def test_similar_documents(docs, none, width, percent):
     assert similar_documents(none).count() == 0
 
 
+def _groups(texts, width, percent):
+    """The smallest number reachable by links from each text, by all pairs."""
+    words = [(t or "").encode().lower().split() for t in texts]
+    sets = [{tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set() for w in words]
+    low = list(range(len(texts)))
+    links = [(a, b) for a, b in combinations(low, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    while any(low[a] != low[b] for a, b in links):
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    return low
+
+
+@pytest.mark.parametrize("block", [4, 512])
+def test_large_groups_and_chains(spark, monkeypatch, block):
+    """Near copies of one text, and chains in which only neighbours link."""
+    monkeypatch.setattr("martlane.llm.jaccard_join.BLOCK_SETS", block)
+    draw, words = random.Random(5), [f"w{i}" for i in range(90)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(30)]
+    for chain in range(3):
+        base = [f"c{chain}x{i}" for i in range(80)]
+        for step in range(20):
+            base[4 * step:4 * step + 3] = [f"new{chain}x{step}x{i}" for i in range(3)]
+            texts.append(" ".join(words[:40] + base))
+    texts += [" ".join(words[:60] + [f"own{i}x{j}" for j in range(draw.randrange(5, 60))]) for i in range(30)]
+    draw.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.component_id for r in similar_documents(docs).orderBy("doc_id").collect()]
+    assert got == _groups(texts, 5, 80)
+
+
+def test_large_common_parts_are_counted_exactly():
+    shared, size = 720_009, 800_010 - 720_009
+    sets = [np.arange(shared, dtype=np.uint64), np.arange(shared + size, dtype=np.uint64)]
+    assert _linked(sets, 90).tolist() == [0, 0]
+    assert _linked([sets[0][1:], sets[1]], 90).tolist() == [0, 1]
+
+
+def test_copies_are_dropped_by_row(spark):
+    rows = [(1, "a", 0), (1, "b", 1), (2, "b", 2), (2, "c", 3), (3, "x y", 4), (3, "x  y", 5), (None, "a", 6), (None, None, 7), (4, "", 8)]
+    kept = without_copies(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted(r.text or "" for r in kept.collect()) == ["", "a", "b", "c", kept.where("doc_id = 3").first().text]
+    assert kept.where("row in (6, 7)").count() == 0
+
+
 def test_near_copies_are_dropped_by_row(spark):
     near = BASE + " more"
     rows = [(2, near), (1, BASE), (2, "a text of its own"), (None, near), (None, "another text"), (3, ""), (3, None)]
-    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = without_near_copies(docs.withColumn("row", F.lit("extra")))
+    assert {r.row for r in kept.collect()} == {"extra"}
+    kept = kept.drop("row")
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[1], rows[2], *rows[4:]]))
 
 
@@ -112,6 +160,12 @@ def test_mixing(spark, docs, none):
     assert mix_counts(none).count() == 0
 
 
+def test_mixed_texts_are_unbroken_parts(spark):
+    rows = [(i, " ".join(f"d{i}w{j}" for j in range(300 + 517 * i)), f"s{i % 3}") for i in range(12)]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(mixed) > 12 and all(f" {r.text} " in f" {rows[r.doc_id][1]} " for r in mixed)
+
+
 def test_secrets(spark, none):
     texts = ["é API_key = 'abcd1234efgh' end", "token: secret: abcdefghijk", "AKIA" + "Z" * 12, "f" * 31, "x" + "0f" * 20, None]
     found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
@@ -186,7 +240,7 @@ def test_urls_that_part_at_a_deep_level(spark):
 def test_classifiers_on_held_out_texts(spark, none):
     rows = [(i, f"some usual text {i % 7} about topic {i % 11} and place {i % 13} " * 3
              + ("dreadful nonsense! " * 3 if i % 2 else "pleasant report. " * 3)) for i in range(400)]
-    docs = spark.createDataFrame([*rows, (900, None), (901, ""), (902, LONG)], "doc_id long, text string")
+    docs = spark.createDataFrame([*rows, (900, None), (901, ""), (902, LONG)], "doc_id long, text string").withColumn("target", F.lit("x"))
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, label int")
     quality = fit_quality(docs, labels, "label")
     scores = {r.doc_id: r.score for r in score_quality(docs, quality).collect()}
