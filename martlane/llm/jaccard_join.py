@@ -9,10 +9,10 @@ treated by size:
   checked against the smallest of them by their sizes alone: if any two of them
   link, both link to that one.
 * **Heavy sets** put their smallest shingle hashes into inverted lists, so many
-  that two linked sets meet in more than a few lists. Each set therefore leaves
-  its longest lists, those of common passages, and still meets every partner.
-  Sets that meet are scanned together, in blocks of bounded size, and every pair
-  in a block is counted exactly.
+  that two linked sets meet in about half of them. Sets that share fewer lists
+  with all others drop out, as most do that have only a passage in common. The
+  others leave their longest lists and still meet every partner. Sets that meet
+  are scanned together, in blocks of bounded size, and counted exactly.
 
 The boundary is the largest size at which listing subsets costs less than
 inverted lists. Only links that join groups leave a task, never all pairs.
@@ -38,8 +38,6 @@ from martlane.llm.workers import find_package
 # Most sets, and about the most shingles, in one scanned block.
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 19
-# Lists that linked sets share beyond the first, in per cent of a set's size.
-SPARE_PERCENT = 5
 # Bits of the hashes by which tasks tell each other their lists.
 EXCHANGE_BITS = 48
 _SALT = [np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
@@ -51,7 +49,13 @@ def _list_count(size: int, percent: int) -> int:
     A partner has at least ``percent`` per cent of the set. Leaving out the
     others, one list would do for them to meet; the rest is spare.
     """
-    return size - -(-size * percent // 100) + 1 + size * SPARE_PERCENT // 100
+    return size - -(-size * percent // 100) + 1 + size * (100 - percent) // 100
+
+
+def _spare_lists(size, percent: int):
+    """Lists, beyond the first, that sets of ``size`` share with every partner: the
+    spare ones of the smallest partner. They are about half of all its lists."""
+    return -(-size * percent // 100) * (100 - percent) // 100
 
 
 @lru_cache(maxsize=None)
@@ -151,8 +155,9 @@ def _short_hashes(lists) -> tuple[np.ndarray, np.ndarray]:
     return mix(keys) >> np.uint64(64 - EXCHANGE_BITS), np.array([len(x) for x in lists], np.int64)
 
 
-def _with_partners(described: DataFrame) -> DataFrame:
-    """Different sets and their ``lists``, without lists that no other set is in."""
+def _with_partners(described: DataFrame, percent: int) -> DataFrame:
+    """Different sets and their ``lists``, without lists that no other set is in.
+    Sets that are left with too few lists for any partner are dropped."""
     owners = int(described.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(key, rows):
@@ -167,7 +172,8 @@ def _with_partners(described: DataFrame) -> DataFrame:
             return pd.DataFrame({"node": [], "n_shingles": [], "lists": []})
         shared = np.frombuffer(answers["marks"].iloc[0], np.uint8)[np.unique(hashes, return_inverse=True)[1]] == ord("1")
         lists = [x[s] for x, s in zip(rows["lists"], np.split(shared, np.cumsum(sizes)[:-1]), strict=True)]
-        return pd.DataFrame({"node": rows["node"], "n_shingles": rows["n_shingles"], "lists": lists})
+        found = pd.DataFrame({"node": rows["node"], "n_shingles": rows["n_shingles"], "lists": lists})
+        return found[[len(x) for x in lists] > _spare_lists(rows["n_shingles"], percent)]
 
     sets = described.where(F.size("lists") > 0).select("sender", "node", "n_shingles", "lists")
     answers = marks(sets.select("sender", "node", "lists").groupBy("sender").applyInPandas(send, MESSAGE))
@@ -178,11 +184,11 @@ def _with_partners(described: DataFrame) -> DataFrame:
 def _bundles(described: DataFrame, percent: int) -> DataFrame:
     """Heavy sets that may link, as rows of ``bundle`` and ``node``: any two
     linked sets have a bundle in common."""
-    postings = staged(_with_partners(described).select("node", "n_shingles", F.explode("lists").alias("key")), "postings")
+    postings = staged(_with_partners(described, percent).select("node", "n_shingles", F.explode("lists").alias("key")), "postings")
     shared = (postings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                           F.count("*").alias("length")).where("low <> high").select("key", "length"))
-    # The spare lists of the smallest partner that the set can have.
-    spare = F.floor(F.ceil(F.col("n_shingles") * percent / 100) * SPARE_PERCENT / 100).cast("int")
+    # As _spare_lists.
+    spare = F.floor(F.ceil(F.col("n_shingles") * percent / 100) * (100 - percent) / 100).cast("int")
     rarest = F.slice(F.sort_array("lists"), F.lit(1), F.greatest(F.size("lists") - F.col("spare"), F.lit(0)))
     kept = staged(postings.join(shared, "key").groupBy("node").agg(
         F.collect_set(F.struct("length", "key")).alias("lists"), F.first(spare).alias("spare"))
@@ -245,7 +251,6 @@ def _heavy_links(docs: DataFrame, described: DataFrame, width: int, percent: int
     bundles = staged(_bundles(described, percent), "bundles")
     chosen = staged(described.groupBy("node").agg(F.min("doc_id").alias("chosen"), F.first("n_shingles").alias("size"))
                     .join(bundles.select("node").distinct(), "node"), "chosen")
-    sets = _member_sets(docs, staged(chosen.select("chosen").distinct(), "chosen"), width)
 
     def scan(key, rows):
         rows = rows.sort_values("node")
@@ -255,7 +260,8 @@ def _heavy_links(docs: DataFrame, described: DataFrame, width: int, percent: int
         return pd.DataFrame({"bundle": key[0], "node": nodes[moved], "other": nodes[found[moved]]})
 
     def links(tasks):
-        return staged(tasks.join(sets, "node").groupBy("bundle", "block", "strays").applyInPandas(
+        wanted = staged(chosen.join(tasks.select("node").distinct(), "node").select("chosen").distinct(), "chosen")
+        return staged(tasks.join(_member_sets(docs, wanted, width), "node").groupBy("bundle", "block", "strays").applyInPandas(
             scan, "bundle long, node long, other long"), "links")
 
     rows = bundles.join(chosen.select("node", "size"), "node")
