@@ -38,6 +38,8 @@ from martlane.llm.workers import find_package
 # Most sets, and about the most shingles, in one scanned block.
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 19
+# Text that a task hashes at a time; hashing needs some 50 times as much memory.
+GROUP_BYTES = 1 << 19
 # Bits of the hashes by which tasks tell each other their lists.
 EXCHANGE_BITS = 48
 _SALT = [np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
@@ -123,7 +125,7 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def describe(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for begin, end in text_groups(texts):
+            for begin, end in text_groups(texts, GROUP_BYTES):
                 sets = shingle_sets(texts[begin:end], width)
                 name, subsets, kept, lists = zip(*(_describe(s, percent) for s in sets), strict=True)
                 yield pa.RecordBatch.from_pydict({
@@ -229,7 +231,7 @@ def _member_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     def gather(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for begin, end in text_groups(texts):
+            for begin, end in text_groups(texts, GROUP_BYTES):
                 sets = shingle_sets(texts[begin:end], width)
                 yield pa.RecordBatch.from_pydict({
                     "node": pa.array([_set_name(mix(s ^ _SALT[0]).sum(dtype=np.uint64), len(s)) for s in sets], pa.int64()),
