@@ -4,6 +4,11 @@
 rejected texts go, of equal and of similar texts one stays, the sources are
 mixed to their target weights, and the mix is packed into token sequences.
 Every stage reads what its predecessor wrote.
+
+All stages take rows as they come: null and empty texts are equal to each other,
+null ids and sources are values like any other, repeated rows are copies of which
+one stays, further columns are kept up to the last stage, and an empty table gives
+no sequences.
 """
 
 from __future__ import annotations
