@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.llm.fingerprint_exchange import MESSAGE, marks, messages
-from martlane.llm.staging import staged, staged_in_place
+from martlane.llm.staging import staged, staged_alone, staged_in_place
 from martlane.llm.workers import find_package
 
 
@@ -97,5 +97,6 @@ def without_copies(docs: DataFrame) -> DataFrame:
     stand for several texts. An empty table stays empty."""
     # Written once, as the numbers depend on how the rows are read.
     numbered = staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
-    copies = staged(_duplicates(numbered.select("document.doc_id", "document.text", "row")).where("not kept").select("row"), "copies")
+    copies = staged_alone(lambda: _duplicates(numbered.select("document.doc_id", "document.text", "row"))
+                          .where("not kept").select("row"), "copies")
     return numbered.join(copies, "row", "left_anti").select("document.*")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.fingerprint_exchange import MESSAGE, marks, messages
-from martlane.llm.staging import staged, staged_in_place
+from martlane.llm.staging import staged, staged_alone, staged_in_place
 from martlane.llm.word_hashes import mix, text_groups, word_hashes
 from martlane.llm.workers import find_package
 
@@ -292,7 +292,6 @@ def connected(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every ``node`` of ``links`` (``node``,
     ``other``), as ``low``. Every round passes labels along all links and then
     replaces each label by its own label, until nothing changes."""
-    links = staged(links, "links")
     both = links.union(links.select("other", "node")).distinct()
     labels = staged(both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("low")), "labels")
     while True:
@@ -317,7 +316,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     find_package(docs.sparkSession)
     described = staged_in_place(_described(docs, width, percent), "sender", "sets")
-    links = _light_links(described, percent).union(_heavy_links(docs, described, width, percent))
+    links = staged_alone(lambda: _light_links(described, percent).union(_heavy_links(docs, described, width, percent)), "links")
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     named = nodes.join(connected(links), "node", "left").withColumn("low", F.coalesce("low", "node"))
     groups = named.groupBy("low").agg(F.min("first").alias("component_id"))
@@ -333,10 +332,13 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     own, so a ``doc_id`` may be null or stand for several texts."""
     # Written once, as the numbers depend on how the rows are read.
     numbered = staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
-    groups = staged(similar_documents(numbered.select(F.col("row").alias("doc_id"), "document.text"), width, percent)
-                    .select(F.col("doc_id").alias("row"), "component_id"), "groups")
-    name = F.col("document.doc_id")
-    first = F.min(F.struct(name.isNull().alias("unnamed"), name.alias("doc_id"), "row"))
-    kept = groups.join(numbered.select("row", "document"), "row").groupBy("component_id").agg(first.alias("first"))
-    dropped = staged(groups.select("row").join(kept.select("first.row"), "row", "left_anti"), "dropped")
-    return numbered.join(dropped, "row", "left_anti").select("document.*")
+
+    def near_copies():
+        groups = staged_alone(lambda: similar_documents(numbered.select(F.col("row").alias("doc_id"), "document.text"), width, percent)
+                              .select(F.col("doc_id").alias("row"), "component_id"), "groups")
+        name = F.col("document.doc_id")
+        first = F.min(F.struct(name.isNull().alias("unnamed"), name.alias("doc_id"), "row"))
+        kept = groups.join(numbered.select("row", "document"), "row").groupBy("component_id").agg(first.alias("first"))
+        return groups.select("row").join(kept.select("first.row"), "row", "left_anti")
+
+    return numbered.join(staged_alone(near_copies, "dropped"), "row", "left_anti").select("document.*")

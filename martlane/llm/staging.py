@@ -3,13 +3,14 @@
 A staged table cuts the lineage: later steps read stored values, and a lost
 executor costs a re-read instead of a recomputation. Operators return lazy
 DataFrames that may read staged tables, so the folders stay until the Python
-process ends and are then removed; only folders made here are touched.
+process ends, unless released before; only folders made here are touched.
 """
 
 from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,32 @@ def staged(df: DataFrame, what: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_alone(make: Callable[[], DataFrame], what: str) -> DataFrame:
+    """What ``make`` returns, as :func:`staged`. Tables that were staged to make it
+    are removed."""
+    before = len(_made)
+    result = staged(make(), what)
+    release(_made[before:-1])
+    return result
+
+
+def made_since(count: int) -> list[tuple]:
+    """The folders made after the first ``count``, see :func:`release`."""
+    return _made[count:]
+
+
+def made_count() -> int:
+    return len(_made)
+
+
+def release(folders: list[tuple]) -> None:
+    """Remove folders made here whose tables nobody will read again."""
+    for folder in list(folders):
+        _made.remove(folder)
+        files, location = folder
+        files.delete(location, True)
+
+
 def staged_in_place(df: DataFrame, key: str, what: str) -> DataFrame:
     """As :func:`staged`, bucketed by ``key``: rows that share a key were in one
     task and stay together, so later groupings by it need no shuffle."""
