@@ -13,6 +13,8 @@ no sequences.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martlane.llm.exact_dedup import without_copies
@@ -21,7 +23,7 @@ from martlane.llm.mixing import mixed_documents
 from martlane.llm.packing import pack_documents
 from martlane.llm.quality import fit_quality, keep_good
 from martlane.llm.queries import THRESHOLD, in_fold, table, tokenizer_path
-from martlane.llm.staging import staged
+from martlane.llm.staging import made_count, made_since, release, staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -51,12 +53,29 @@ def packed_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     return pack_documents(docs, tokenizer_path())
 
 
+_last_made: list[tuple] = []
+
+
+def _releasing(stage):
+    """``stage``, which first removes what the stage before it had staged: its
+    result has been written by then, and ``docs`` reads that."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        read = set(docs.inputFiles())
+        release([f for f in _last_made if not any(f[1].getName() in file for file in read)])
+        before = made_count()
+        result = stage(spark, docs, source_dir)
+        _last_made[:] = made_since(before)
+        return result
+    return run_stage
+
+
 STAGES = [
-    ("quality classifier", good_documents),
-    ("exact dedup", distinct_documents),
-    ("near-duplicate join", dissimilar_documents),
-    ("source mixing", weighted_documents),
-    ("packing", packed_documents),
+    ("quality classifier", _releasing(good_documents)),
+    ("exact dedup", _releasing(distinct_documents)),
+    ("near-duplicate join", _releasing(dissimilar_documents)),
+    ("source mixing", _releasing(weighted_documents)),
+    ("packing", _releasing(packed_documents)),
 ]
 
 
