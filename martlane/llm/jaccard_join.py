@@ -100,7 +100,7 @@ def _set_name(total: np.uint64, size: int) -> int:
 
 
 @np.errstate(over="ignore")
-def _describe(values: np.ndarray, percent: int) -> tuple[int, list[int], list[int], list[int]]:
+def _describe(values: np.ndarray, percent: int) -> tuple[int, list[int], list[int], np.ndarray | list]:
     """A set's hash, its subset keys with the subsets' sizes, and its lists."""
     size = len(values)
     if not size:
@@ -117,7 +117,7 @@ def _describe(values: np.ndarray, percent: int) -> tuple[int, list[int], list[in
             kept += [size - out] * len(left)
     lists = []
     if size * 100 // percent > limit:
-        lists = values[:_list_count(size, percent)].astype(np.int64).tolist()
+        lists = values[:_list_count(size, percent)].astype(np.int64)
     return name, subsets, kept, lists
 
 
