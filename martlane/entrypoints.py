@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlane.plans import (customers, dashboard, expiry, forecasting, metrics, positions, publishing, quality, reconciliation,
-                            star_schema)
+from martlane.plans import (costs, customers, dashboard, expiry, forecasting, metrics, outlets, positions, publishing, quality,
+                            reconciliation, star_schema, targets, transfers)
 from martlane.plans import sales_trends as trends
 from martlane.plans import stock_views as stockv
 from martlane.plans import sales_mart as sm
 from martlane.plans import stock_mart as st
-from martlane.sources.feeds import APL_STOCK, KFTD_STOCK, Inputs, table_path
+from martlane.sources.feeds import APL_STOCK, KFTD_STOCK, SALES_FEEDS, STOCK_FEEDS, Inputs, table_path
 from martlane.sources.tables import Scratch
 from martlane.streaming import feeds as streams
 
@@ -413,6 +413,38 @@ def build_star_schema(spark: SparkSession, source_dir: str, target_dir: str | No
     return star_schema.build_star_schema(spark.table(sm.SALES_TABLE), spark.table(st.STOCK_TABLE), target_dir)
 
 
+def gross_profit_from_unit_costs(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the sales mart, then its copy with missing gross profits filled in."""
+    sales = build_sales_mart(spark, source_dir, target_dir)
+    return costs.gross_profit_from_unit_costs(sales, Inputs(spark, source_dir).unit_costs, target_dir)
+
+
+def link_sales_to_outlets(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the sales mart, then its copy with outlet ids."""
+    sales = build_sales_mart(spark, source_dir, target_dir)
+    return outlets.link_sales_to_outlets(sales, Inputs(spark, source_dir).customer_master, target_dir)
+
+
+def reconcile_marts_with_feeds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish both marts, then compare their totals with the raw feeds'."""
+    resume_mart_build(spark, source_dir, target_dir)
+    i = Inputs(spark, source_dir)
+    return reconciliation.reconcile_marts_with_feeds(
+        spark, {feed: i.sales_feed(feed) for feed in SALES_FEEDS}, {feed: i.stock_feed(feed) for feed in STOCK_FEEDS})
+
+
+def sales_target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return targets.sales_target_attainment(sales_rows(spark, source_dir), Inputs(spark, source_dir).sales_targets)
+
+
+def net_sales_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return targets.net_sales_bridge(sales_rows(spark, source_dir))
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transfers.stock_transfer_plan(sales_rows(spark, source_dir), stock_rows(spark, source_dir))
+
+
 def upsert_stock_positions(spark: SparkSession, source_dir: str,
                            target_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.functions.text import fold
 from martlane.functions.timeparts import month_start
 from martlane.operators.grouping import one_label_per_group
-from martlane.sources.feeds import SALES_FEEDS
+from martlane.plans.sales_mart import SALES_QUARANTINE_TABLE, SALES_TABLE
+from martlane.plans.stock_mart import STOCK_QUARANTINE_TABLE, STOCK_TABLE
+from martlane.sources.feeds import SALES_FEEDS, SalesFeed, StockFeed
 
 
 def stock_sales_reconciliation(sales: DataFrame, stock: DataFrame) -> DataFrame:
@@ -55,3 +57,45 @@ def quarantine_summary(sales_flagged: DataFrame, stock_flagged: DataFrame) -> Da
             F.lit(mart).alias("mart"), feed.alias("distributor"), F.explode(F.split("failed_column", ",")).alias("failing_column"))
         failed = part if failed is None else failed.union(part)
     return failed.groupBy("mart", "distributor", "failing_column").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+
+
+def _sales_measures(feed: SalesFeed) -> dict[str, str | None]:
+    return {"Forecasted_Sales_unit": feed.forecast, "Sales_unit": feed.units, "Sales_value": feed.sales_value,
+            "Net_Sales": feed.net_sales, "Net_Profit": "NET_PROFIT", "Gross_Profit": "GROSS_PROFIT"}
+
+
+def _stock_measures(feed: StockFeed) -> dict[str, str | None]:
+    return {"Available_stock_qty": feed.qty, "Available_stock_value": feed.value, "Value_obsoleted": "Value_obsoleted"}
+
+
+def _control_totals(rows: DataFrame, branch: str, measures: dict[str, str | None], total: str) -> DataFrame:
+    """Row count and sums per branch, one row per measure, as column ``total``."""
+    sums = {"rows": F.count(F.lit(1))} | {name: F.coalesce(F.sum(column), F.lit(0)) if column else F.lit(0).cast("long")
+                                          for name, column in measures.items()}
+    per = rows.groupBy(F.col(branch).alias("branch")).agg(*(value.alias(name) for name, value in sums.items()))
+    listed = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).cast("long").alias(total)) for name in sums))
+    return per.select("branch", F.inline(listed))
+
+
+def reconcile_marts_with_feeds(spark: SparkSession, sales_feeds: dict[SalesFeed, DataFrame],
+                               stock_feeds: dict[StockFeed, DataFrame]) -> DataFrame:
+    """Control totals of the published marts and their quarantine tables against
+    the raw feeds, per mart, branch and measure. ``difference`` is 0 unless a
+    mart lost, doubled or changed something."""
+    parts = []
+    for mart, feeds, measures_of, branch_of, published, left_out in (
+            ("sales", sales_feeds, _sales_measures, lambda feed: "BRANCH", SALES_TABLE, SALES_QUARANTINE_TABLE),
+            ("stock", stock_feeds, _stock_measures, lambda feed: feed.branch, STOCK_TABLE, STOCK_QUARANTINE_TABLE)):
+        own = {name: name for name in measures_of(next(iter(feeds)))}
+        found = [_control_totals(raw, branch_of(feed), measures_of(feed), "feed_total") for feed, raw in feeds.items()]
+        found += [_control_totals(spark.table(table), "Branch", own, total)
+                  for table, total in ((left_out, "quarantined_total"), (published, "mart_total"))]
+        parts += [part.withColumn("mart", F.lit(mart)) for part in found]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    totals = ("feed_total", "quarantined_total", "mart_total")
+    per = rows.groupBy("mart", fold(F.col("branch")).alias("_branch"), "measure").agg(
+        F.min("branch").alias("branch"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals))
+    return per.select("mart", "branch", "measure", *totals,
+                      (F.col("feed_total") - F.col("quarantined_total") - F.col("mart_total")).alias("difference"))

@@ -154,6 +154,11 @@ EMPLOYEE_ROSTER = ("employee_roster",
 DISTRIBUTOR_LIST = ("distributor_list", (("Distributor", "string"),))
 SUB_PRODUCT_LIST = ("sub_product_list",
                     (("Sub_Product", "string"), ("Product", "string")))
+CUSTOMER_MASTER = ("customer_master", (("OUTLET_ID", "bigint"), ("OUTLET_NAME", "string")))
+SALES_TARGETS = ("sales_targets",
+                 (("TARGET_MONTH", "date"), ("TARGET_LEVEL", "string"), ("TARGET_NAME", "string"),
+                  ("TARGET_NET_SALES", "bigint"), ("ISSUED_ON", "date")))
+UNIT_COSTS = ("unit_costs", (("SUB_PRODUCT", "string"), ("VALID_FROM", "date"), ("UNIT_COST", "bigint")))
 
 
 def ddl_schema(columns: tuple[tuple[str, str], ...]) -> T.StructType:
@@ -227,3 +232,15 @@ class Inputs:
     @property
     def sub_products(self) -> DataFrame:
         return read_checked(self.spark, self.source_dir, *SUB_PRODUCT_LIST)
+
+    @property
+    def customer_master(self) -> DataFrame:
+        return read_checked(self.spark, self.source_dir, *CUSTOMER_MASTER)
+
+    @property
+    def sales_targets(self) -> DataFrame:
+        return read_checked(self.spark, self.source_dir, *SALES_TARGETS)
+
+    @property
+    def unit_costs(self) -> DataFrame:
+        return read_checked(self.spark, self.source_dir, *UNIT_COSTS)
