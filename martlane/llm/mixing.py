@@ -107,6 +107,8 @@ def draw_blocks(sources: DataFrame, seed: int = 0) -> DataFrame:
                        F.coalesce("from", F.lit(0)).alias("from"), F.col("quota").alias("count")))
     numbered = (by_shard.unionByName(closing).join(quotas.select("source_no", "blocks", "quota"), "source_no")
                 .withColumn("to", F.least(F.col("from") + F.col("count"), F.col("quota"))).where("`to` > `from`")
+                # Few rows stand for many slots, so they are dealt to all tasks before each becomes its slots.
+                .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "source_no")
                 .select("shard", "source_no", "blocks", F.explode(F.sequence("from", F.col("to") - 1)).alias("number")))
     return numbered.select("shard", "source_no", F.floor(F.col("number") / F.col("blocks")).alias("turn"), permuted(
         F.col("number") % F.col("blocks"), F.col("blocks"), F.xxhash64("source_no", F.lit(seed))).alias("block"))

@@ -14,7 +14,7 @@ from collections import Counter
 from math import log
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.llm.staging import staged
@@ -68,29 +68,39 @@ _PRINTABLE = 95
 _CODES = 128
 
 
-def _found(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
-    """Matches of ``pattern`` from left to right, with positions in code points.
-
-    The pieces between matches give the positions: a match starts after all
-    earlier pieces and matches.
-    """
+def _matches(text: Column, pattern: str, group: int) -> Column:
+    """Matches of ``pattern`` from left to right: the ``gap`` of code points since
+    the match before, the match's own ``length`` and the ``value`` in ``group``."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-                         matches.alias("match"), values.alias("value"))
-    kind_of = "struct<start:int,rank:int,kind:string,end:int,value:string>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind_of}>").alias("spans"))
+                         F.transform(matches, F.length).alias("length"), values.alias("value"))
+    return F.filter(parts, lambda p: p["length"].isNotNull())  # the piece after the last match
 
-    def step(state, part):
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                        end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(F.filter(parts, lambda p: p["match"].isNotNull()), begin, step, lambda state: state["spans"])
-    kept = F.filter(spans, lambda s: F.length(s["value"]) >= least)
-    return F.when(F.size(matches) > 0, kept).otherwise(F.array().cast(f"array<{kind_of}>"))
+def _spans(found: DataFrame) -> DataFrame:
+    """One row per span of ``found``: the patterns' own, and the other long strings
+    that touch none of them.
+
+    Running sums and extremes over a text's matches give positions and overlaps, so
+    the work grows with the number of matches, however many one text has.
+    """
+    least = F.get(F.array(*(F.lit(p[3]) for p in PATTERNS), F.lit(0)), F.col("rank"))
+    in_kind = Window.partitionBy("row", "rank").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (found.select("row", F.posexplode("matches").alias("rank", "of_kind"))
+              .select("row", "rank", F.posexplode("of_kind").alias("number", "match")).select("*", "match.*")
+              .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_kind))
+              .where(F.length("value") >= least)
+              .select("row", "rank", (F.col("end") - F.col("length")).alias("start"), "end", "value"))
+    fixed = F.col("rank") < len(PATTERNS)
+    text = Window.partitionBy("row")
+    until_here = text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    from_here = text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    touched = (F.coalesce(F.col("last_end") > F.col("start"), F.lit(False))
+               | F.coalesce(F.col("next_start") < F.col("end"), F.lit(False)))
+    return (placed.withColumn("last_end", F.max(F.when(fixed, F.col("end"))).over(until_here))
+            .withColumn("next_start", F.min(F.when(fixed, F.col("start"))).over(from_here))
+            .where(fixed | ~touched).select("row", "rank", "start", "end", "value"))
 
 
 def _transitions(samples: DataFrame) -> DataFrame:
@@ -170,9 +180,12 @@ def _looks_random(value: Column, ratio: list[float]) -> Column:
     return (evidence >= TOTAL_EVIDENCE) & (evidence >= MEAN_EVIDENCE * F.length(value))
 
 
-def _joined(spans: Column) -> Column:
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
-        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+def _joined(chosen: Column) -> Column:
+    """The chosen spans of a group, by start and then kind, as text."""
+    kinds = F.array(*(F.lit(kind) for kind, *_ in PATTERNS), F.lit("random"))
+    label = F.concat_ws(":", F.get(kinds, F.col("rank")), F.col("start").cast("string"), F.col("end").cast("string"))
+    spans = F.collect_list(F.when(chosen, F.struct("start", "rank", label.alias("label"))))
+    return F.array_join(F.array_sort(spans)["label"], ",")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -187,18 +200,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     table gives no rows, and further columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    base = F.concat(*(_found(text, pattern, group, least, kind, rank)
-                      for rank, (kind, pattern, group, least) in enumerate(PATTERNS)))
-    overlaps = lambda c: F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    found = staged(
-        docs.select(F.col("doc_id").cast("long"), base.alias("base"),
-                    _found(text, CANDIDATE, 0, 0, "random", len(PATTERNS)).alias("others"))
-        .withColumn("others", F.filter("others", lambda c: ~overlaps(c))), "secrets")
-    samples = found.select(F.explode("base.value").alias("value"), F.lit(True).alias("random")).union(
-        found.select(F.explode("others.value").alias("value"), F.lit(False).alias("random")))
-    ratio = fit_ratio(samples)
-    is_random = lambda span: _looks_random(span["value"], ratio)
-    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
-    return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind, *_ in PATTERNS),
-                        _joined(F.col("base")).alias("base_spans"),
-                        _joined(F.concat("base", F.filter("others", is_random))).alias("spans"))
+    patterns = [(pattern, group) for _, pattern, group, _ in PATTERNS] + [(CANDIDATE, 0)]
+    found = staged(docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"),
+                               F.array(*(_matches(text, *p) for p in patterns)).alias("matches")), "secrets")
+    spans = staged(_spans(found), "secret-spans")
+    fixed = F.col("rank") < len(PATTERNS)
+    ratio = fit_ratio(spans.select("value", fixed.alias("random")))
+    counts = {f"n_{kind}": F.count_if(F.col("rank") == rank) for rank, (kind, *_) in enumerate(PATTERNS)}
+    by_text = spans.where(fixed | _looks_random(F.col("value"), ratio)).groupBy("row").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        _joined(fixed).alias("base_spans"), _joined(F.lit(True)).alias("spans"))
+    return (found.select("doc_id", "row").join(by_text, "row", "left")
+            .select("doc_id", *counts, "base_spans", "spans")
+            .fillna(0, list(counts)).fillna("", ["base_spans", "spans"]))

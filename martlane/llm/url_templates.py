@@ -50,18 +50,21 @@ def _decision(rules: Sequence[Rule], value) -> Column:
 
 
 def _with_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template``, the url's branch, level by level. A node's urls stay
-    apart from all others, so once each node has a single url no segment can recur."""
+    """Add ``template``, the branch of each distinct url, level by level. ``copies``
+    says how many rows have the url. Once each node has a single url, the levels
+    below need no comparison: its segments recur if the url does."""
     urls = urls.withColumn("segments", F.split(F.ltrim("path", F.lit("/")), "/")).withColumn("template", F.lit(""))
     ended, level = [], 0
     while True:
         urls = staged(urls, "urls")
         ended.append(urls.where(F.size("segments") <= level))
         urls = urls.where(F.size("segments") > level).withColumn("segment", F.get("segments", F.lit(level)))
-        segments = staged(urls.groupBy("host", "template", "segment").count(), "segments")
+        segments = staged(urls.groupBy("host", "template", "segment").agg(
+            F.sum("copies").alias("count"), F.count("*").alias("different")), "segments")
         # A join and not a window, as one node can have any number of segments.
-        nodes = segments.groupBy("host", "template").agg(F.sum("count").alias("urls"), F.count("*").alias("values"))
-        if nodes.where("urls > 1").isEmpty():
+        nodes = segments.groupBy("host", "template").agg(F.sum("count").alias("urls"), F.count("*").alias("values"),
+                                                           F.sum("different").alias("different"))
+        if nodes.where("different > 1").isEmpty():
             break
         recurs = (F.col("count") >= F.least(F.lit(RECURRING), NAMED_SHARE * F.col("urls"))) | (
             F.col("urls") >= RECURRING * F.col("values"))
@@ -71,8 +74,9 @@ def _with_templates(urls: DataFrame) -> DataFrame:
                 .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))
                 .drop("name", "segment"))
         level += 1
-    rest = F.repeat(F.lit("/*"), F.size("segments") - level)
-    ended.append(urls.withColumn("template", F.concat("template", rest)).drop("segment"))
+    below = F.slice("segments", level + 1, F.size("segments"))
+    names = F.transform(below, lambda name: F.concat(F.lit("/"), F.when(F.col("copies") > 1, name).otherwise("*")))
+    ended.append(urls.withColumn("template", F.concat("template", F.array_join(names, ""))).drop("segment"))
     return reduce(DataFrame.unionByName, ended).drop("segments")
 
 
@@ -94,7 +98,8 @@ def _wider_purity(counts: DataFrame, base: float) -> DataFrame:
 def _branch_purity(urls: DataFrame) -> DataFrame:
     """Smoothed purity of every host's templates, similar branches merged."""
     counts = urls.groupBy("host", "template").agg(
-        F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
+        F.coalesce(F.sum(F.when(F.col("blocked").isNotNull(), F.col("copies"))), F.lit(0)).alias("labelled"),
+        F.coalesce(F.sum(F.col("blocked") * F.col("copies")), F.lit(0)).alias("blocked"))
     total = counts.agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).first()
     wider = _wider_purity(counts, ((total.blocked or 0) + 1) / ((total.labelled or 0) + 2))
     host = Window.partitionBy("host")
@@ -123,9 +128,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     host, path = url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    urls = urls.withColumns({"rule": _decision(rules, lambda r: r[1] + r[2]), "fixed": _decision(rules, lambda r: r[0])})
-    urls = staged(_with_templates(urls.withColumn("blocked", (F.col("fixed") == "block").cast("int"))), "templates")
-    judged = urls.join(_branch_purity(urls), ["host", "template"])
+    urls = staged(urls.withColumns({"rule": _decision(rules, lambda r: r[1] + r[2]),
+                                    "fixed": _decision(rules, lambda r: r[0])}), "pages")
+    different = urls.groupBy("host", "path").agg(
+        F.count("*").alias("copies"), F.first(F.col("fixed") == "block").cast("int").alias("blocked"))
+    different = staged(_with_templates(different), "templates")
+    judged = different.join(_branch_purity(different), ["host", "template"]).select("host", "path", "template", "purity")
     learnt = F.when(F.col("purity") >= BLOCK_PURITY, F.lit("block")).otherwise(F.lit("allow"))
-    return judged.select("page_id", "host", "path", "rule", F.coalesce("fixed", learnt).alias("verdict"),
-                         "template", "purity")
+    return urls.join(judged, ["host", "path"]).select(
+        "page_id", "host", "path", "rule", F.coalesce("fixed", learnt).alias("verdict"), "template", "purity")

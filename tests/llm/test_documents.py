@@ -174,6 +174,26 @@ def test_secrets(spark, none):
     assert find_secrets(none).count() == 0
 
 
+def test_secrets_against_a_plain_search(spark):
+    """Texts put together from made-up secrets, near misses and fillers, one of them
+    with thousands of matches."""
+    draw = random.Random(5)
+    parts = ["password = hunter2hunter2", "token:short", "API-KEY='Zz/9+8_7.6=5'", "AKIA" + "Q7" * 8, "AKIAQ", "0af9" * 8, "0af9" * 7,
+             "secret=AKIA" + "W" * 16, "passwd:" + "be" * 20, "é", "日本", "\n", "apikey", "=", "some_ordinary_identifier_name"]
+    texts = ["".join(draw.choice(parts) + draw.choice(["", " ", "\t"]) for _ in range(n)) for n in [*range(60), 6000]]
+    patterns = [("assign", r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+                ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32)]
+    found = {r.doc_id: r for r in find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        spans = [(m.start(), rank, m.end()) for rank, (_, pattern, group, least) in enumerate(patterns)
+                 for m in re.finditer(pattern, text) if len(m.group(group)) >= least]
+        assert found[i].base_spans == ",".join(f"{patterns[rank][0]}:{start}:{end}" for start, rank, end in sorted(spans))
+        assert [found[i].n_assign, found[i].n_access, found[i].n_hex] == [sum(s[1] == rank for s in spans) for rank in range(3)]
+        added = [tuple(map(int, s.split(":")[1:])) for s in found[i].spans.split(",") if s.startswith("random")]
+        assert not any(start < end_ and begin < end for start, end in added for begin, _, end_ in spans[:500])
+
+
 def test_secrets_of_every_alphabet(spark):
     """Random strings, made up here, are found in each alphabet; names are not."""
     draw = random.Random(3)
@@ -237,6 +257,18 @@ def test_urls_that_part_at_a_deep_level(spark):
         ("/a/b/c/d/bad/*", "block"), ("/a/b/c/d/good/*", "allow"), ("/a/b/c/d/fine/*", "allow")}
 
 
+def test_repeated_urls_share_a_verdict(spark, none):
+    """A deep url that comes many times takes no more levels than one that comes once."""
+    rules = [("allow", "org", "/"), ("block", "org", "/bad/")]
+    deep = "http://y.net/bad/" + "/".join(f"d{i}" for i in range(300))
+    urls = [deep] * 50 + [f"http://x.org/{part}/{i}" for part in ("bad", "good") for i in range(20)] + ["http://y.net/good/1"] * 3
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == len(urls) and len({r.page_id for r in rows}) == len(urls)
+    assert {(r.template == r.path, r.verdict) for r in rows if r.path == deep[12:]} == {(True, "block")}
+    assert {r.verdict for r in rows if r.host == "y.net" and r.path == "/good/1"} == {"allow"}
+    assert judge_urls(none.selectExpr("doc_id AS page_id", "text AS url"), rules).count() == 0
+
+
 def test_classifiers_on_held_out_texts(spark, none):
     rows = [(i, f"some usual text {i % 7} about topic {i % 11} and place {i % 13} " * 3
              + ("dreadful nonsense! " * 3 if i % 2 else "pleasant report. " * 3)) for i in range(400)]
