@@ -75,7 +75,9 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
                          F.transform(matches, F.length).alias("length"), values.alias("value"))
-    return F.filter(parts, lambda p: p["length"].isNotNull())  # the piece after the last match
+    parts = F.filter(parts, lambda p: p["length"].isNotNull())  # the piece after the last match
+    # Most texts have no match, and one search tells.
+    return F.when(F.size(matches) > 0, parts).otherwise(F.array().cast("array<struct<gap:int,length:int,value:string>>"))
 
 
 def _spans(found: DataFrame) -> DataFrame:
