@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlane import entrypoints as ep
+from martlane.plans.customers import approx_top_customers, customer_sketches, heavy_customers
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -59,6 +60,22 @@ def test_heavy_hitters_within_bounds(spark, folder):
         assert abs(est - by_label[label]) <= 0.001 * total
 
 
+def test_stored_sketches_merge_to_the_whole(spark, tmp_path):
+    """Two batches of many small and a few large customers, sketched apart."""
+    batch = lambda first: spark.range(first, first + 100_000).select(
+        F.expr("date_add(DATE '2022-01-15', CAST(id % 90 AS INT))").alias("Transaction_date"),
+        F.expr("CASE WHEN id % 20 = 0 THEN 'Big  ' WHEN id % 20 = 1 THEN 'BIG' WHEN id % 50 = 3 THEN NULL "
+               "ELSE concat('c', id) END").alias("Customer_Name"))
+    for first in (0, 100_000):
+        customer_sketches(batch(first)).write.mode("append").parquet(str(tmp_path / "sketches"))
+    stored = spark.read.parquet(str(tmp_path / "sketches"))
+    found = {r.key: r.est_lines for r in heavy_customers(stored).collect()}
+    assert found.keys() == {"big", None}
+    assert abs(found["big"] - 20_000) <= 200 and abs(found[None] - 4_000) <= 200
+    assert heavy_customers(stored.where("lines < 0")).count() == 0
+    assert {r.customer for r in approx_top_customers(batch(0)).collect()} == {"BIG", None}
+
+
 def test_distinct_customer_estimates_within_bounds(spark, folder):
     rows = (ep.sales_rows(spark, folder)
             .where(F.col("Customer_Name").isNotNull() & F.col("Transaction_date").isNotNull()))
