@@ -3,11 +3,13 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from martlane.operators.keys import content_order, key_violations, number_rows
+from martlane.operators import keys
+from martlane.operators.keys import content_order, key_violations, number_by_content, number_rows
 from martlane.operators.ranking import nearest_rank_percentiles, top_k_per_group
-from martlane.sources.tables import Scratch
+from martlane.sources.tables import Scratch, stage
 
 
 def _numbered(spark, rows, parts):
@@ -35,6 +37,23 @@ def test_numbering_is_gap_free_ordered_by_feed_and_split_independent(spark):
     assert top_rank0 < low_rank1
 
 
+@pytest.mark.parametrize("most", [500_000, 20])
+def test_numbering_by_content_moves_rows_once_and_agrees(spark, monkeypatch, most):
+    random.seed(4)
+    rows = [(random.randint(0, 1), random.choice(["x y", "y", None, "Z "]), random.randint(0, 90)) for _ in range(400)]
+    rows += [(0, "copy", 1)] * 50
+    df = spark.createDataFrame(rows, "rank int, a string, b long").withColumn("first", F.substring_index("a", " ", 1))
+    columns, leading, scratch, staged = ["a", "b", "first"], [F.col("rank")], Scratch(spark, "test"), []
+    want = number_rows(df, content_order(df.select(*columns), leading), "n", scratch, start=6).collect()
+    monkeypatch.setattr(keys, "TASK_ROWS", most)
+    monkeypatch.setattr(keys, "stage", lambda part, *a: staged.append(part.columns) or stage(part, *a))
+    got = number_by_content(df, columns, leading, "n", scratch, 6, {"first": F.substring_index("a", " ", 1)})
+    assert sorted(map(str, got.select("n", *df.columns).collect())) == sorted(str(r) for r in spark.createDataFrame(want).select("n", *df.columns).collect())
+    # Only where copies of one row are too many for a task are the rows themselves staged.
+    assert staged[0] == ["_lead0", "_bits", "_rows"] and len(staged) == (1 if most > 50 else 2)
+    scratch.cleanup()
+
+
 def test_key_violations(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     got = sorted((r.k or "", r.rows) for r in key_violations(df, ["k"]).collect())
