@@ -32,14 +32,16 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
 
 
 def value_histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Row count per group and distinct value (nulls dropped).
+    """Row count per group and distinct value (nulls dropped), as ``_count``.
+
+    Nulls are dropped by their count and not by a filter on the value, which
+    Spark would apply to the rows and so compute a derived value twice for each.
 
     Values held to a fixed precision (lead times in hundredths of an hour)
     have few distinct values, so this pre-aggregation shrinks any group to a
     bounded histogram before anything is sorted.
     """
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_count")))
+    return df.groupBy(*groups, value).agg(F.count(value).alias("_count")).where(F.col("_count") > 0)
 
 
 def nearest_rank_percentiles(df: DataFrame, groups: Sequence[str], value: str,
@@ -52,7 +54,14 @@ def nearest_rank_percentiles(df: DataFrame, groups: Sequence[str], value: str,
     count reaches that position. Output: the group columns, ``n`` and one
     column per entry of ``percentiles``.
     """
-    hist = value_histogram(df, groups, value)
+    return percentiles_of_histogram(value_histogram(df, groups, value), groups, value, percentiles)
+
+
+def percentiles_of_histogram(hist: DataFrame, groups: Sequence[str], value: str, percentiles: dict[str, float],
+                             others: Sequence[Column] = ()) -> DataFrame:
+    """:func:`nearest_rank_percentiles` of counted values, where ``_count`` is the
+    number of rows with a value; a value may have several such counts. ``others``
+    are further aggregates over the same rows."""
     w_cum = (Window.partitionBy(*[F.col(g) for g in groups]).orderBy(F.col(value))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_all = Window.partitionBy(*[F.col(g) for g in groups])
@@ -63,4 +72,4 @@ def nearest_rank_percentiles(df: DataFrame, groups: Sequence[str], value: str,
         # Exact decimal product, so ceil never lands one past an integer.
         position = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(str(p)).cast("decimal(12,9)"))
         aggs.append(F.min(F.when(F.col("_cum") >= position, F.col(value))).alias(name))
-    return cum.groupBy(*groups).agg(*aggs)
+    return cum.groupBy(*groups).agg(*aggs, *others)

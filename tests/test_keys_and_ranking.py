@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from martlane import entrypoints as ep
 from martlane.operators import keys
 from martlane.operators.keys import content_order, key_violations, number_by_content, number_rows
 from martlane.operators.ranking import nearest_rank_percentiles, top_k_per_group
@@ -85,3 +86,8 @@ def test_nearest_rank_percentiles_match_brute_force(spark):
         vals = sorted(v for gg, v in rows if gg == g)
         n = len(vals)
         assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.9 * n) - 1])
+
+
+def test_lead_time_percentiles_read_each_feed_once(spark, sf0001):
+    found = ep.lead_time_percentiles_by_branch(spark, sf0001)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
