@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martlane.plans import publishing
 from martlane.plans.sales_mart import ROW_COLUMNS, sales_mart_rows
 from martlane.sources.feeds import APL_SALES, Inputs
+from martlane.sources.tables import stage
 from martlane.sources.versions import current_version, read_version, versions
 
 APRIL = "date_format(Transaction_date, 'yyyy-MM') <=> '2022-04'"
@@ -60,6 +61,15 @@ def test_append_writes_only_the_batch(spark, sf0001, target):
     assert _files(again) == _files(after) and len(versions(spark, "sales_mart")) == count
 
 
+def test_append_stages_no_lines(spark, sf0001, target, monkeypatch):
+    raw = Inputs(spark, sf0001)
+    before = publishing.build_sales_mart(raw.apl_sales.where(f"not ({APRIL})"), raw.kftd_sales.limit(0), target).count()
+    staged = []
+    monkeypatch.setattr(publishing, "stage", lambda rows, *a: staged.append(a) or stage(rows, *a))
+    after = publishing.append_sales_batch(raw.apl_sales.where(APRIL), raw.kftd_sales.limit(0), "april", target)
+    assert after.count() > before and not staged
+
+
 def test_a_range_of_months_reads_only_its_folders(spark, sf0001, target):
     raw = Inputs(spark, sf0001)
     mart = publishing.build_sales_mart(raw.apl_sales, raw.kftd_sales, target)
