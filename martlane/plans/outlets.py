@@ -37,8 +37,11 @@ def link_sales_to_outlets(sales: DataFrame, customer_master: DataFrame, target_d
     customer = F.coalesce(F.concat(F.lit("#"), F.col("Outlet_ID").cast("string")), F.concat(F.lit("="), F.col("Customer_Name")))
     publish_table(repeat_customer_rate(rows.withColumn("Customer_Name", customer)), REPEAT_OUTLET_TABLE, target_dir)
 
-    names = group_folded(rows, [("Customer_Name", "customer_name")], [
-        F.min("Outlet_ID").alias("outlet_id"), F.count(F.lit(1)).alias("lines"), sum_or_zero("Net_Sales").alias("net_sales")],
+    # Numbers are summed per spelling first: with a smallest text among them, Spark would sort all lines.
+    spellings = rows.groupBy("Customer_Name").agg(
+        F.min("Outlet_ID").alias("_id"), F.count(F.lit(1)).alias("_lines"), sum_or_zero("Net_Sales").alias("_net_sales"))
+    names = group_folded(spellings, [("Customer_Name", "customer_name")], [
+        F.min("_id").alias("outlet_id"), F.sum("_lines").alias("lines"), F.sum("_net_sales").alias("net_sales")],
         keep_keys=True)
     # Names without an id stay apart, or they would all meet in one task.
     outlet = Window.partitionBy("outlet_id", F.when(F.col("outlet_id").isNull(), F.col("_key_customer_name")))

@@ -61,3 +61,8 @@ def test_append_continues_numbering_once(spark, sf0001, target):
     assert _rows(after.where(F.col("Sales_number") <= top), ["Sales_number"] + ROW_COLUMNS) == kept
     added = sorted(r[0] for r in after.where(F.col("Sales_number") > top).select("Sales_number").collect())
     assert added == list(range(top + 1, top + 1 + len(added)))
+
+
+def test_outlet_figures_are_summed_per_spelling_before_names_are_folded(spark, sf0001, target):
+    plan = ep.link_sales_to_outlets(spark, sf0001, target)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [Customer_Name#" in plan
