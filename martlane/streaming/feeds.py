@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martlane.functions.text import fold
 from martlane.operators.grouping import one_label_per_group
+from martlane.operators.keys import fixed_splits
 from martlane.plans import positions as pos
 from martlane.plans import sales_mart as sm
 from martlane.sources.feeds import APL_SALES, APL_STOCK, KFTD_SALES, KFTD_STOCK, ddl_schema
@@ -72,8 +73,9 @@ def sales_mart_stream(spark: SparkSession, apl_pattern: str, kftd_pattern: str,
             staged.where(F.col("failed_column") != "").drop("_rank").write.mode("overwrite") \
                 .parquet(f"{base}/quarantine/batch_id={batch_id}")
             good = staged.where(F.col("failed_column") == "")
-            keyed = sm.add_sales_keys(good, scratch, start=batch_id * BATCH_NUMBER_BLOCK + 1)
-            keyed.write.mode("overwrite").parquet(f"{base}/mart/batch_id={batch_id}")
+            with fixed_splits(session):
+                keyed = sm.add_sales_keys(good, scratch, start=batch_id * BATCH_NUMBER_BLOCK + 1)
+                keyed.write.mode("overwrite").parquet(f"{base}/mart/batch_id={batch_id}")
             staged.unpersist()
         finally:
             scratch.cleanup()

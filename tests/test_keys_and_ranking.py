@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from martlane import entrypoints as ep
 from martlane.operators import keys
-from martlane.operators.keys import content_order, key_violations, number_by_content, number_rows
+from martlane.operators.keys import content_order, fixed_splits, key_violations, number_by_content, number_in_place, number_rows
 from martlane.operators.ranking import nearest_rank_percentiles, top_k_per_group
+from martlane.plans.sales_mart import add_sales_keys, sales_rows_flagged
+from martlane.sources.feeds import Inputs
 from martlane.sources.tables import Scratch, stage
 
 
@@ -55,6 +57,28 @@ def test_numbering_by_content_moves_rows_once_and_agrees(spark, monkeypatch, mos
     scratch.cleanup()
 
 
+def test_numbering_in_place_is_gap_free_and_moves_no_rows(spark, tmp_path):
+    for name, begin in (("a", 0), ("b", 500)):
+        spark.range(begin, begin + 500, 1, 5).write.parquet(str(tmp_path / name))
+    scratch = Scratch(spark, "test")
+    parts = [spark.read.parquet(str(tmp_path / name)).where("id % 7 <> 0") for name in ("a", "b")]
+    with fixed_splits(spark):
+        numbered = number_in_place(parts, "n", scratch, start=6)
+        got = sorted((r.n, r.id) for r in numbered.collect())
+    kept = [i for i in range(1000) if i % 7]
+    assert [n for n, _ in got] == list(range(6, 6 + len(kept))) and sorted(i for _, i in got) == kept
+    assert max(n for n, i in got if i < 500) < min(n for n, i in got if i >= 500)
+    scratch.cleanup()
+
+
+def test_mart_rows_get_their_numbers_without_a_shuffle(spark, sf0001):
+    feeds, scratch = Inputs(spark, sf0001), Scratch(spark, "test")
+    rows = sales_rows_flagged(feeds.apl_sales, feeds.kftd_sales).where("failed_column = ''")
+    plan = add_sales_keys(rows, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "REPARTITION" not in plan
+    scratch.cleanup()
+
+
 def test_key_violations(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     got = sorted((r.k or "", r.rows) for r in key_violations(df, ["k"]).collect())
