@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martlane.functions.text import fold, longer_than, strip_suffix
 from martlane.functions.timeparts import time_is_valid
+from martlane.operators.keys import row_fingerprint
 from martlane.operators.lookups import checked_broadcast, first_match_table, names_contained
 from martlane.plans.sales_mart import TEXT_LIMITS, derive_product
 from martlane.plans.stock_mart import STOCK_TEXT_LIMITS
@@ -45,9 +46,6 @@ def _sales_feed_profile(raw: DataFrame, feed) -> DataFrame:
     for col, limit in TEXT_LIMITS:
         cond = longer_than(mart_text[col], limit)
         overlong = cond if overlong is None else (overlong | cond)
-    cols = [c for c, _ in feed.schema]
-    grouped = _repeats(raw.select(*cols))
-    w = F.col("_extra") + 1
     flags = {
         "no_transaction_date": F.col(feed.date).isNull(),
         "bad_transaction_time": ~time_is_valid(F.col(feed.time)),
@@ -56,7 +54,11 @@ def _sales_feed_profile(raw: DataFrame, feed) -> DataFrame:
         "overlong_text": overlong,
         "negative_units": F.coalesce(F.col(feed.units) < 0, F.lit(False)),
     }
-    aggs = [F.sum(F.when(cond, w).otherwise(0)).cast("long").alias(name) for name, cond in flags.items()]
+    failed = sum((F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(flags.values())), F.lit(0))
+    grouped = _repeats(raw.select(failed.alias("_failed"), *row_fingerprint([c for c, _ in feed.schema])))
+    w = F.col("_extra") + 1
+    aggs = [F.sum(F.when(F.col("_failed").bitwiseAND(F.lit(1 << i)) != 0, w).otherwise(0)).cast("long").alias(name)
+            for i, name in enumerate(flags)]
     aggs.append(F.sum("_extra").cast("long").alias("repeated_row"))
     counts = grouped.agg(*aggs).na.fill(0)
     return _unpivot(counts, feed.distributor, SALES_CHECKS)
@@ -67,7 +69,8 @@ def validate_sales_feeds(apl_raw: DataFrame, kftd_raw: DataFrame) -> DataFrame:
 
     Identical rows are grouped first, so the repeated-row check and all
     other checks share one aggregation and a heavily repeated row costs one
-    grouped row.
+    grouped row. A row is grouped by its 128-bit fingerprint and failed checks,
+    so tasks hold a few numbers per row instead of its texts.
     """
     return _sales_feed_profile(apl_raw, APL_SALES).unionByName(_sales_feed_profile(kftd_raw, KFTD_SALES))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martlane import entrypoints as ep
 from martlane.operators import keys
-from martlane.operators.keys import content_order, fixed_splits, key_violations, number_by_content, number_in_place, number_rows
+from martlane.operators.keys import content_order, fixed_splits, key_violations, number_by_content, number_in_place, number_rows, row_fingerprint
 from martlane.operators.ranking import nearest_rank_percentiles, top_k_per_group
 from martlane.plans.sales_mart import add_sales_keys, sales_rows_flagged
 from martlane.sources.feeds import Inputs
@@ -79,6 +79,20 @@ def test_mart_rows_get_their_numbers_without_a_shuffle(spark, sf0001):
     scratch.cleanup()
 
 
+def test_fingerprints_tell_apart_where_nulls_stand(spark):
+    rows = [(5, None, "a"), (None, 5, "a"), (5, None, "a"), (None, None, "a"), (5, 5, None)]
+    prints = spark.createDataFrame(rows, "a long, b long, c string").select(*row_fingerprint(["a", "b", "c"])).collect()
+    assert prints[0] == prints[2]
+    for column in range(2):
+        assert len({row[column] for row in prints}) == 4
+
+
+def test_feed_checks_group_rows_without_their_texts(spark, sf0001):
+    plan = ep.validate_sales_feeds(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("CUSTOMER_NAME" in line for line in grouped)
+
+
 def test_key_violations(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     got = sorted((r.k or "", r.rows) for r in key_violations(df, ["k"]).collect())
