@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martlane.functions.text import fold
 from martlane.functions.timeparts import month_start
 from martlane.operators.grouping import one_label_per_group
+from martlane.operators.keys import row_fingerprint
 from martlane.plans.sales_mart import ROW_COLUMNS, SALES_TABLE
 from martlane.sources.versions import read_version, version_parts
 
@@ -19,15 +20,17 @@ def changed_groups(old: DataFrame, new: DataFrame, old_lines: DataFrame | None =
 
     Lines are equal if all columns but their keys are, nulls included. Each old
     line counts -1 and each new one +1, and one aggregation over both leaves the
-    difference for every distinct line. ``old_lines`` and ``new_lines`` may leave
-    out rows that are the same in both.
+    difference for every distinct line. Lines meet by their 128-bit fingerprints, so
+    only these and the group's columns are moved. ``old_lines`` and ``new_lines`` may
+    leave out rows that are the same in both.
     """
+    month, zero = month_start(F.col("Transaction_date")).alias("month"), F.lit(0).cast("long")
+
     def signed(rows, sign):
-        return rows.select(*ROW_COLUMNS, F.lit(sign).alias("sign"))
+        return rows.select(month.alias("Transaction_date"), "Distributor", "Branch", *row_fingerprint(ROW_COLUMNS), F.lit(sign).alias("sign"))
 
-    moved = (signed(old if old_lines is None else old_lines, -1).union(signed(new if new_lines is None else new_lines, 1))
-             .groupBy(*ROW_COLUMNS).agg(F.sum("sign").alias("change")).where("change <> 0"))
-    month, zero = month_start(F.col("Transaction_date")).alias("month"), F.lit(0).cast("long")
+    lines = signed(old if old_lines is None else old_lines, -1).union(signed(new if new_lines is None else new_lines, 1))
+    moved = lines.groupBy(*lines.columns[:-1]).agg(F.sum("sign").alias("change")).where("change <> 0")
 
     def measured(rows, **columns):
         names = ("lines_added", "lines_removed", "old_net_sales", "new_net_sales")

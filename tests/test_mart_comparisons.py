@@ -72,6 +72,13 @@ def test_changed_lines_are_counted_with_repeats_and_nulls(spark):
         [(dt.date(2022, 1, 1), "APL", "KOTA ", 1, 2, 15, 12), (None, "APL", None, 1, 0, 0, 0)], key=str)
 
 
+def test_lines_are_compared_without_moving_their_texts(spark):
+    mart = _mart(spark, [(dt.date(2022, 1, 5), "APL", "Kota", 5)])
+    plan = changed_groups(mart, mart)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("Customer_Name" in line for line in grouped)
+
+
 def test_stored_versions_are_compared_by_their_own_parts(spark, sf0001, target):
     i = Inputs(spark, sf0001)
     rows = sales_rows_flagged(i.apl_sales, i.kftd_sales)
