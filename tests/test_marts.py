@@ -66,3 +66,13 @@ def test_append_continues_numbering_once(spark, sf0001, target):
 def test_outlet_figures_are_summed_per_spelling_before_names_are_folded(spark, sf0001, target):
     plan = ep.link_sales_to_outlets(spark, sf0001, target)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [Customer_Name#" in plan
+
+
+def _all_dense(table):
+    files = table.inputFiles()
+    return bool(files) and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_facts_and_dimensions_are_stored_densely(spark, sf0001, target):
+    ep.build_star_schema(spark, sf0001, target)
+    assert all(_all_dense(spark.table(name)) for name in ("sales_facts", "stock_facts", "dim_members", "stock_mart"))
