@@ -76,3 +76,7 @@ def _all_dense(table):
 def test_facts_and_dimensions_are_stored_densely(spark, sf0001, target):
     ep.build_star_schema(spark, sf0001, target)
     assert all(_all_dense(spark.table(name)) for name in ("sales_facts", "stock_facts", "dim_members", "stock_mart"))
+
+
+def test_months_of_the_sales_mart_are_stored_densely(spark, sf0001, target):
+    assert _all_dense(ep.build_sales_mart(spark, sf0001, target))
