@@ -21,7 +21,7 @@ from martlane.operators.keys import fixed_splits
 from martlane.plans import positions as pos
 from martlane.plans import sales_mart as sm
 from martlane.sources.feeds import APL_SALES, APL_STOCK, KFTD_SALES, KFTD_STOCK, ddl_schema
-from martlane.sources.tables import (Scratch, checkpoint_root, latest_batch_version,
+from martlane.sources.tables import (COMPRESSION, Scratch, checkpoint_root, latest_batch_version,
                                      point_table, write_batch_version)
 
 # Sales numbers of one micro-batch start at batch id times this block size.
@@ -71,11 +71,11 @@ def sales_mart_stream(spark: SparkSession, apl_pattern: str, kftd_pattern: str,
         try:
             staged = batch.persist()
             staged.where(F.col("failed_column") != "").drop("_rank").write.mode("overwrite") \
-                .parquet(f"{base}/quarantine/batch_id={batch_id}")
+                .parquet(f"{base}/quarantine/batch_id={batch_id}", compression=COMPRESSION)
             good = staged.where(F.col("failed_column") == "")
             with fixed_splits(session):
                 keyed = sm.add_sales_keys(good, scratch, start=batch_id * BATCH_NUMBER_BLOCK + 1)
-                keyed.write.mode("overwrite").parquet(f"{base}/mart/batch_id={batch_id}")
+                keyed.write.mode("overwrite").parquet(f"{base}/mart/batch_id={batch_id}", compression=COMPRESSION)
             staged.unpersist()
         finally:
             scratch.cleanup()

@@ -116,3 +116,9 @@ def test_stock_position_stream_rerun_equals_batch_merge(spark, sf0001, tmp_path)
     assert final
     assert final == sorted(map(repr, want.collect()))
     assert rerun == final
+
+
+def test_streamed_mart_is_stored_densely(spark, sf0001, tmp_path):
+    files = [f"{sf0001}/{feed}_sales_feed*.parquet" for feed in ("apl", "kftd")]
+    stored = streams.sales_mart_stream(spark, *files, str(tmp_path / "out")).inputFiles()
+    assert stored and all(f.endswith(".zstd.parquet") for f in stored)
