@@ -28,6 +28,14 @@ def test_shares_and_turnover_by_branch(spark, sales):
     assert not _sorts_lines(shares)
 
 
+def test_sales_by_employee(spark, sales):
+    roster = spark.createDataFrame([("S1", "Ana"), ("s1 ", "Ana")], "EMPLOYEE_CODE string, EMPLOYEE_NAME string")
+    found = metrics.sales_value_by_employee(sales, roster)
+    assert [tuple(r) for r in found.collect()] == [("S1", "Ana", 30), ("s2", None, 7), (None, None, None)]
+    per_seller = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [Sales_person#" in per_seller
+
+
 def test_gross_profit_by_sub_product(spark, target):
     lines = spark.createDataFrame([("Vita 5", "2022-01-03", 2, 100, 60), ("VITA 5", "2022-01-09", 1, 50, None), (None, None, 1, 5, 1)],
                                   "Sub_Product string, day string, Sales_unit long, Net_Sales long, Gross_Profit long")
