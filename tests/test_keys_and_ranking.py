@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlane import entrypoints as ep
+from martlane.functions import formatted_key
 from martlane.operators import keys
 from martlane.operators.keys import content_order, fixed_splits, key_violations, number_by_content, number_in_place, number_rows, row_fingerprint
 from martlane.operators.ranking import nearest_rank_percentiles, top_k_per_group
@@ -93,6 +94,17 @@ def test_feed_checks_group_rows_without_their_texts(spark, sf0001):
     assert grouped and not any("CUSTOMER_NAME" in line for line in grouped)
 
 
+def test_numbered_keys_have_every_number_from_the_start_once(spark):
+    key = formatted_key("K_", F.col("n"), 3)
+    rows = spark.range(98, 40_000).select(F.col("id").alias("n")).withColumn("k", key)
+    assert keys.require_numbered_key(rows, "n", "k", key, "t", start=98) == 39_902
+    assert keys.require_numbered_key(rows.limit(0), "n", "k", key, "t", start=98) == 0
+    for wrong in (rows.where("n <> 39999").union(rows.where("n = 98")), rows.where("n > 98"), rows.where("n <> 500"),
+                  rows.withColumn("k", F.when(F.col("n") != 99, F.col("k"))), rows.withColumn("n", F.when(F.col("n") != 99, F.col("n")))):
+        with pytest.raises(keys.KeyViolation):
+            keys.require_numbered_key(wrong, "n", "k", key, "t", start=98)
+
+
 def test_key_violations(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     got = sorted((r.k or "", r.rows) for r in key_violations(df, ["k"]).collect())
