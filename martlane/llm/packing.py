@@ -55,10 +55,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
     def pack(batches):
         tokenizer = worker_tokenizer(tokenizer_json.value, end_id)
         sequence = TaskContext.get().partitionId() << 33
-        # Small parts, as a text's words take many times its own memory.
-        parts = (whole.slice(begin, 500) for whole in batches for begin in range(0, whole.num_rows, 500))
+        # Small parts, as a text's ids take many times its own memory while they are looked up.
+        parts = (whole.slice(begin, 1000) for whole in batches for begin in range(0, whole.num_rows, 1000))
         for batch in parts:
-            ids, ends = tokenizer.encode(batch.column("text").to_pylist())
+            ids, ends = tokenizer.encode(batch.column("text"))
             tokens = np.diff(ends, prepend=0)
             lengths, pieces = binary_lengths(tokens, max_length)
             stops = np.cumsum(lengths)

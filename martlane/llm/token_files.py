@@ -54,9 +54,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 "ids": pa.array([frame_codec.encode(values)], pa.binary())})
 
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                ids, ends = tokenizer.encode(part.column("text").to_pylist())
+            for begin in range(0, batch.num_rows, 1000):
+                part = batch.slice(begin, 1000)
+                ids, ends = tokenizer.encode(part.column("text"))
                 waiting.append((part.column("doc_id").to_pylist(), np.diff(ends, prepend=0), ids))
                 if sum(len(x[2]) for x in waiting) >= SEGMENT_IDS:
                     yield close()

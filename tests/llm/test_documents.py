@@ -12,6 +12,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +28,7 @@ from martlane.llm.token_files import document_digests, write_token_files
 from martlane.llm.toxicity import fit_toxicity, score_toxicity
 from martlane.llm.url_templates import judge_urls
 from martlane.llm.version_sketch import _PIECES, compare_versions
+from martlane.llm.word_tokens import WordTokenizer, read_tokenizer
 
 LONG = "a very long text with many words " * 3000
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -76,6 +78,26 @@ def test_token_files_and_packing(spark, docs, none, tokenizer):
     assert pack_documents(none, tokenizer).count() == 0
 
 
+def test_spellings_of_a_word_are_encoded_once(tokenizer, monkeypatch):
+    encoded, learn = [], WordTokenizer._learn
+    monkeypatch.setattr(WordTokenizer, "_learn", lambda self, words: (encoded.extend(words), learn(self, words)))
+    words, library = WordTokenizer(read_tokenizer(tokenizer), 2), Tokenizer.from_file(tokenizer)
+    for text in ("Stone stone, STONE.", " stone.\n", "stone"):
+        ids, ends = words.encode(pa.array([text.encode(), None]))
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2, 2]
+        assert ends.tolist() == [len(ids) - 1, len(ids)]
+    assert encoded == [b"stone"]
+
+
+def test_odd_words_have_the_ids_of_the_library(tokenizer):
+    words, library = WordTokenizer(read_tokenizer(tokenizer), 2), Tokenizer.from_file(tokenizer)
+    texts = ["\u0130, a\u0130. H\u0331, \u00c9t\u00e9. E\u0301t\u00e9,", "\u03a3\u0391\u03a3, \u0958, a\u0958.", "x\x00y, \x00 .", ". , .. a.,",
+             "\u00a0a,\u2003B.", "it's IT'S, 12,5. <|endoftext|> <|EndOfText|>,", "\u0416\u0443\u043a, \u0416\u0423\u041a."]
+    ids, ends = words.encode(pa.array([t.encode() for t in texts]))
+    got = [part.tolist() for part in np.split(ids, ends[:-1])]
+    assert got == [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(docs, none, width, percent):
     sets = []
